@@ -98,10 +98,13 @@ def _tier3(variant: str) -> Column:
     raise ValueError(f"unknown variant {variant!r}; expected one of {VARIANTS}")
 
 
-def hourly_forecast(horizon: DataFrame, profiles: Profiles, variant: str = "baseline") -> DataFrame:
+def hourly_forecast(
+    horizon: DataFrame, profiles: Profiles, variant: str = "baseline", carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Forecast every expanded hour with the ``baseline``, ``floor`` or ``scaled`` ladder.
 
-    Returns ``pred_id, series_id, timestamp2, offday, is_holiday, hour, wh, consumption, tier``.
+    Returns ``pred_id, series_id, timestamp2, offday, is_holiday, hour, wh, consumption, tier``
+    followed by the horizon columns named in ``carry``.
     """
     df = _lookups(horizon, profiles, with_low=variant == "floor")
     wh, offh, sf = F.col("mean_consum_wh"), F.col("mean_consum_offh"), F.col("mean_consum_sf")
@@ -123,6 +126,7 @@ def hourly_forecast(horizon: DataFrame, profiles: Profiles, variant: str = "base
         wh.alias("wh"),
         F.coalesce(wh, offh, t3, sf).alias("consumption"),
         tier.alias("tier"),
+        *carry,
     )
 
 

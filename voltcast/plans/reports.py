@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltcast.operators import backtest as B
 from voltcast.operators import diagnostics as D
 from voltcast.operators import enrich as E
 from voltcast.operators import forecast as FC
@@ -215,6 +216,27 @@ def compare_forecasts(spark: SparkSession, folder: str, series_id: int | None =
     )
 
 
+# ---- backtest ------------------------------------------------------------------------------
+
+
+def profile_backtest_nmae(
+    spark: SparkSession, folder: str, history_days: int = 7, horizon_days: int = 7, variant: str = "floor"
+) -> DataFrame:
+    """NMAE of a profile variant on training series cut into stand-in history and horizon."""
+    ws = Workspace(spark, folder)
+    scored = B.backtest_scored(ws.train_clean, ws.meta, variant, history_days, horizon_days)
+    return B.backtest_nmae(scored, variant)
+
+
+def backtest_by_surface(
+    spark: SparkSession, folder: str, history_days: int = 7, horizon_days: int = 7, variant: str = "floor"
+) -> DataFrame:
+    """The profile backtest error per size class."""
+    ws = Workspace(spark, folder)
+    scored = B.backtest_scored(ws.train_clean, ws.meta, variant, history_days, horizon_days)
+    return B.backtest_by_surface(scored, variant)
+
+
 # ---- data quality --------------------------------------------------------------------------
 
 

@@ -6,6 +6,7 @@ the test-suite can compare the two on the same tables.
 
 from __future__ import annotations
 
+from voltcast.operators import backtest as B
 from voltcast.operators import diagnostics as D
 from voltcast.operators import enrich as E
 from voltcast.operators import forecast as FC
@@ -74,6 +75,8 @@ REPORTS_SQL: dict[str, str] = {
             f2=FC.hourly_forecast_sql("scaled"),
         )
     ),
+    "profile_backtest_nmae": _q(B.PROFILE_BACKTEST_NMAE_SQL),
+    "backtest_by_surface": _q(B.BACKTEST_BY_SURFACE_SQL),
     "hourly_rollup": _q(Q.HOURLY_ROLLUP_SQL),
     "correction_audit": _q(Q.CORRECTION_AUDIT_SQL),
     "readings_quality_summary": _q(Q.READINGS_QUALITY_SUMMARY_SQL),
