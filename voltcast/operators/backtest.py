@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from voltcast.functions import calendar as cal
 from voltcast.functions.aggregates import safe_ratio, strict_avg
 from voltcast.operators.enrich import enrich_readings
-from voltcast.operators.forecast import Profiles, hourly_forecast
+from voltcast.operators.forecast import TIER3_SQL, VARIANTS, Profiles, hourly_forecast
 
 
 def backtest_split(train_clean: DataFrame, meta: DataFrame, history_days: int = 7, horizon_days: int = 7):
@@ -75,6 +75,17 @@ def backtest_nmae(scored: DataFrame, variant: str) -> DataFrame:
     )
 
 
+def backtest_variants(
+    train_clean: DataFrame, meta: DataFrame, history_days: int = 7, horizon_days: int = 7
+) -> DataFrame:
+    """``variant, scored_rows, nmae`` of all three profile variants on the same stand-in split."""
+    out = None
+    for v in VARIANTS:
+        part = backtest_nmae(backtest_scored(train_clean, meta, v, history_days, horizon_days), v)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def backtest_by_surface(scored: DataFrame, variant: str) -> DataFrame:
     """``variant, surface, series, scored_rows, nmae`` per size class."""
     return scored.groupBy("surface").agg(
@@ -109,7 +120,8 @@ z AS (
   FROM e WHERE "timestamp" >= cutoff AND "timestamp" < cutoff + INTERVAL {horizon_days} DAY
     AND consumption IS NOT NULL
 ), l AS (
-  SELECT z.*, wh.v AS wh, oh.v AS offh, hh.v AS hm, lo.v AS low, sf.v AS sfv
+  SELECT z.*, wh.v AS mean_consum_wh, oh.v AS mean_consum_offh, hh.v AS mean_consum_h, lo.v AS min_consum,
+    sf.v AS mean_consum_sf
   FROM z
   LEFT JOIN (SELECT series_id, weekday, hour, avg(consumption) AS v FROM h GROUP BY ALL) wh
     ON z.series_id = wh.series_id AND z.weekday = wh.weekday AND z.hour = wh.hour
@@ -123,24 +135,38 @@ z AS (
     ON z.surface IS NOT DISTINCT FROM sf.surface AND z.offday = sf.offday
 ), f AS (
   SELECT series_id, surface, actual,
-    coalesce(wh, offh, CASE WHEN offday = 1 THEN coalesce(low * 1.3, hm) ELSE hm * 1.2 END, sfv) AS forecast
+    coalesce(mean_consum_wh, mean_consum_offh, {tier3}, mean_consum_sf) AS forecast
   FROM l
 )
 SELECT series_id, surface, forecast, actual, avg(actual) OVER (PARTITION BY series_id) AS m FROM f
 ) s
 """
 
-_SCORED = BACKTEST_SCORED_SQL_TEMPLATE.format(history_days=7, horizon_days=7)
 _TERM = "CASE WHEN m <> 0 THEN abs(forecast - actual) / m END"
 
-PROFILE_BACKTEST_NMAE_SQL = f"""
-SELECT 'floor' AS variant, count(*) AS scored_rows,
+
+def backtest_nmae_sql(variant: str = "floor", history_days: int = 7, horizon_days: int = 7) -> str:
+    scored = BACKTEST_SCORED_SQL_TEMPLATE.format(
+        history_days=history_days, horizon_days=horizon_days, tier3=TIER3_SQL[variant]
+    )
+    return f"""
+SELECT '{variant}' AS variant, count(*) AS scored_rows,
   CASE WHEN count({_TERM}) = count(*) THEN avg({_TERM}) END AS nmae
-FROM ({_SCORED}) s
+FROM ({scored}) s
 """
 
-BACKTEST_BY_SURFACE_SQL = f"""
-SELECT 'floor' AS variant, surface, count(DISTINCT series_id) AS series, count(*) AS scored_rows,
+
+def backtest_by_surface_sql(variant: str = "floor", history_days: int = 7, horizon_days: int = 7) -> str:
+    scored = BACKTEST_SCORED_SQL_TEMPLATE.format(
+        history_days=history_days, horizon_days=horizon_days, tier3=TIER3_SQL[variant]
+    )
+    return f"""
+SELECT '{variant}' AS variant, surface, count(DISTINCT series_id) AS series, count(*) AS scored_rows,
   CASE WHEN count({_TERM}) = count(*) THEN avg({_TERM}) END AS nmae
-FROM ({_SCORED}) s GROUP BY surface
+FROM ({scored}) s GROUP BY surface
 """
+
+
+PROFILE_BACKTEST_NMAE_SQL = backtest_nmae_sql("floor")
+BACKTEST_BY_SURFACE_SQL = backtest_by_surface_sql("floor")
+BACKTEST_VARIANTS_SQL = "\nUNION ALL\n".join(backtest_nmae_sql(v) for v in ("baseline", "floor", "scaled"))

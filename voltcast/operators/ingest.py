@@ -212,3 +212,7 @@ SELECT day, raw, count(*) AS rows,
 FROM stacked
 GROUP BY day, raw
 """
+
+UNPARSED_FLAG_TEXTS_SQL = f"""
+SELECT day, raw, rows FROM ({META_FLAG_VALUES_SQL}) v WHERE parsed IS NULL
+"""

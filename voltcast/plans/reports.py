@@ -237,6 +237,12 @@ def backtest_by_surface(
     return B.backtest_by_surface(scored, variant)
 
 
+def backtest_variants(spark: SparkSession, folder: str, history_days: int = 7, horizon_days: int = 7) -> DataFrame:
+    """Backtest NMAE of the baseline, floor and scaled ladders side by side, to choose a variant."""
+    ws = Workspace(spark, folder)
+    return B.backtest_variants(ws.train_clean, ws.meta, history_days, horizon_days)
+
+
 # ---- data quality --------------------------------------------------------------------------
 
 

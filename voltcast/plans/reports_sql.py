@@ -77,6 +77,9 @@ REPORTS_SQL: dict[str, str] = {
     ),
     "profile_backtest_nmae": _q(B.PROFILE_BACKTEST_NMAE_SQL),
     "backtest_by_surface": _q(B.BACKTEST_BY_SURFACE_SQL),
+    "backtest_variants": _q(B.BACKTEST_VARIANTS_SQL),
+    "ingest_counts": _q(Q.INGEST_COUNTS_SQL),
+    "unparsed_flag_texts": I.UNPARSED_FLAG_TEXTS_SQL,
     "hourly_rollup": _q(Q.HOURLY_ROLLUP_SQL),
     "correction_audit": _q(Q.CORRECTION_AUDIT_SQL),
     "readings_quality_summary": _q(Q.READINGS_QUALITY_SUMMARY_SQL),
