@@ -16,9 +16,11 @@ tier  profile                                 baseline        floor
 otherwise 1.2. Tier 3 is reached only when this hour was never seen on this day type, so the
 hour mean then comes from the opposite day type, which is why it is scaled.
 
-Scale notes: the lookups are left equi-joins against profiles with one row per key, so no join
-multiplies rows and adaptive execution can split a skewed key on the horizon side. The size-class
-profile has one row per (surface, day type): adaptive execution measures it and broadcasts it.
+Scale notes: the requested hours are shuffled once, for a single left join on ``series_id``
+against one row per series that holds all series-level profile values in calendar-bounded maps;
+no join multiplies rows, and adaptive execution can split a skewed series on the horizon side.
+The size-class profile has one row per (surface, day type): adaptive execution measures it and
+broadcasts it.
 """
 
 from __future__ import annotations
@@ -45,7 +47,12 @@ HOURLY_COLUMNS = ("pred_id", "series_id", "timestamp2", "offday", "is_holiday",
 
 @dataclass(frozen=True)
 class Profiles:
-    """The lookup tables of the fallback ladder, all derived from one profile cube."""
+    """The lookup tables of the fallback ladder, all derived from one profile cube.
+
+    ``series`` holds the series-level values (weekday-hour, day-type-hour and hour means, the
+    working-day minimum) as one row of bounded maps per series; ``wh``, ``offh``, ``h`` and
+    ``low`` are the same values as plain tables.
+    """
 
     wh: DataFrame
     offh: DataFrame
@@ -53,6 +60,7 @@ class Profiles:
     sf: DataFrame
     low: DataFrame
     holi: DataFrame
+    series: DataFrame
 
     @classmethod
     def from_history(cls, history: DataFrame) -> "Profiles":
@@ -64,17 +72,20 @@ class Profiles:
             sf=P.profile_surface(cube),
             low=P.workday_minimum(cube),
             holi=P.profile_holiday(cube),
+            series=P.series_lookup(cube),
         )
 
 
-def _lookups(horizon: DataFrame, profiles: Profiles, with_low: bool) -> DataFrame:
-    df = (
-        horizon.join(profiles.wh, ["series_id", "weekday", "hour"], "left")
-        .join(profiles.offh, ["series_id", "offday", "hour"], "left")
-        .join(profiles.h, ["series_id", "hour"], "left")
+def _lookups(horizon: DataFrame, profiles: Profiles) -> DataFrame:
+    """Attach every profile value to the requested hours: one join on ``series_id`` for the
+    series-level values, one on (surface, day type) for the size-class mean."""
+    df = horizon.join(profiles.series, "series_id", "left").select(
+        *horizon.columns,
+        F.try_element_at("wh_by_slot", F.col("weekday") * 24 + F.col("hour")).alias("mean_consum_wh"),
+        F.try_element_at("offh_by_slot", F.col("offday") * 24 + F.col("hour")).alias("mean_consum_offh"),
+        F.try_element_at("h_by_hour", F.col("hour")).alias("mean_consum_h"),
+        "min_consum",
     )
-    if with_low:
-        df = df.join(profiles.low, "series_id", "left")
     sf = profiles.sf.select(
         F.col("surface").alias("_sf_surface"), F.col("offday").alias("_sf_offday"), "mean_consum_sf"
     )
@@ -106,7 +117,7 @@ def hourly_forecast(
     Returns ``pred_id, series_id, timestamp2, offday, is_holiday, hour, wh, consumption, tier``
     followed by the horizon columns named in ``carry``.
     """
-    df = _lookups(horizon, profiles, with_low=variant == "floor")
+    df = _lookups(horizon, profiles)
     wh, offh, sf = F.col("mean_consum_wh"), F.col("mean_consum_offh"), F.col("mean_consum_sf")
     t3 = _tier3(variant)
     tier = (
@@ -171,7 +182,7 @@ def variant_totals(requests: DataFrame, horizon: DataFrame, profiles: Profiles)
     The four hourly forecasts share one set of lookups: the floor ladder's joins carry every
     profile column needed, so each variant is only a different projection of the same rows.
     """
-    df = _lookups(horizon, profiles, with_low=True)
+    df = _lookups(horizon, profiles)
     h1 = profiles.holi.filter(F.col("is_holiday") == 1).select("hour", F.col("mean_consum_holi").alias("_holi"))
     df = df.join(F.broadcast(h1), "hour", "left")
     wh, offh, sf = F.col("mean_consum_wh"), F.col("mean_consum_offh"), F.col("mean_consum_sf")

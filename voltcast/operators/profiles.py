@@ -64,6 +64,38 @@ def workday_minimum(cube: DataFrame) -> DataFrame:
     return cube.filter(F.col("offday") == 0).groupBy("series_id").agg(F.min("lowest").alias("min_consum"))
 
 
+def series_lookup(cube: DataFrame) -> DataFrame:
+    """One row per series holding every series-level profile value as a map:
+
+    * ``wh_by_slot``: weekday-hour mean by ``weekday * 24 + hour`` (at most 168 entries),
+    * ``offh_by_slot``: day-type-hour mean by ``offday * 24 + hour`` (at most 48 entries),
+    * ``h_by_hour``: hour mean by hour of day (at most 24 entries),
+    * ``min_consum``: lowest working-day reading.
+
+    A requested hour then finds all four values with a single join on ``series_id``; the maps
+    are bounded by the calendar, not by the length of the history.
+    """
+    def entries(kind: str, keys: list[str], slot, name: str) -> DataFrame:
+        return _mean(cube, ["series_id", *keys], name).select(
+            "series_id", F.lit(kind).alias("kind"), slot.alias("slot"), F.col(name).alias("value")
+        )
+
+    slots = (
+        entries("wh", ["weekday", "hour"], F.col("weekday") * 24 + F.col("hour"), "v")
+        .unionByName(entries("offh", ["offday", "hour"], F.col("offday") * 24 + F.col("hour"), "v"))
+        .unionByName(entries("h", ["hour"], F.col("hour"), "v"))
+    )
+
+    def as_map(kind: str):
+        pairs = F.collect_list(F.when(F.col("kind") == kind, F.struct("slot", "value")))
+        return F.map_from_entries(pairs)
+
+    maps = slots.groupBy("series_id").agg(
+        as_map("wh").alias("wh_by_slot"), as_map("offh").alias("offh_by_slot"), as_map("h").alias("h_by_hour")
+    )
+    return maps.join(workday_minimum(cube), "series_id", "left")
+
+
 def segment_summary(history: DataFrame) -> DataFrame:
     """Row count and strict mean / max / min of consumption per (surface, offday)."""
     return history.groupBy("surface", "offday").agg(
