@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from voltcast.functions import calendar as cal
 from voltcast.functions.aggregates import safe_ratio, strict_avg
 from voltcast.operators.enrich import enrich_readings
-from voltcast.operators.forecast import TIER3_SQL, VARIANTS, Profiles, hourly_forecast
+from voltcast.operators.forecast import TIER3_SQL, VARIANTS, Profiles, hourly_forecast, size_classes_are_few
 
 
 def backtest_split(train_clean: DataFrame, meta: DataFrame, history_days: int = 7, horizon_days: int = 7):
@@ -60,7 +60,8 @@ def backtest_scored(
 ) -> DataFrame:
     """Scored hours: ``series_id, surface, timestamp2, forecast, actual, m, term``."""
     history, horizon = backtest_split(train_clean, meta, history_days, horizon_days)
-    fc = hourly_forecast(horizon, Profiles.from_history(history), variant, carry=("surface", "actual"))
+    profiles = Profiles.from_history(history, broadcast_size_classes=size_classes_are_few(meta))
+    fc = hourly_forecast(horizon, profiles, variant, carry=("surface", "actual"))
     m = F.avg("actual").over(Window.partitionBy("series_id"))
     scored = fc.select(
         "series_id", "surface", "timestamp2", F.col("consumption").alias("forecast"), "actual"

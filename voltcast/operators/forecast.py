@@ -19,14 +19,16 @@ hour mean then comes from the opposite day type, which is why it is scaled.
 Scale notes: the requested hours are shuffled once, for a single left join on ``series_id``
 against one row per series that holds all series-level profile values in calendar-bounded maps;
 no join multiplies rows, and adaptive execution can split a skewed series on the horizon side.
-The size-class profile has one row per (surface, day type): adaptive execution measures it and
-broadcasts it.
+The size-class profile has one row per (surface, day type) and is broadcast once a check on meta
+has shown the number of size classes is small; a shuffle join on so few keys would pile every
+requested hour of a size class into one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,10 +63,22 @@ class Profiles:
     low: DataFrame
     holi: DataFrame
     series: DataFrame
+    broadcast_size_classes: bool = False
 
     @classmethod
-    def from_history(cls, history: DataFrame) -> "Profiles":
+    def from_history(
+        cls, history: DataFrame, persist: bool = False, broadcast_size_classes: bool = False
+    ) -> "Profiles":
+        """Build every profile from one cube of ``history``.
+
+        ``persist`` keeps the cube (at most 336 rows per series) in memory and on disk so that the
+        six profiles read it once instead of recomputing the history each. Set
+        ``broadcast_size_classes`` only after :func:`size_classes_are_few` has confirmed the
+        size-class profile is small.
+        """
         cube = P.profile_cube(history)
+        if persist:
+            cube = cube.persist(StorageLevel.MEMORY_AND_DISK)
         return cls(
             wh=P.profile_weekday_hour(cube),
             offh=P.profile_offday_hour(cube),
@@ -73,9 +87,25 @@ class Profiles:
             low=P.workday_minimum(cube),
             holi=P.profile_holiday(cube),
             series=P.series_lookup(cube),
+            broadcast_size_classes=broadcast_size_classes,
         )
 
 
+# Largest number of distinct size classes for which the size-class profile (one row per size
+# class and day type) is broadcast; beyond it the lookup is an ordinary join.
+MAX_BROADCAST_SIZE_CLASSES = 10_000
+
+
+def size_classes_are_few(meta: DataFrame, limit: int = MAX_BROADCAST_SIZE_CLASSES) -> bool:
+    """True when meta has at most ``limit`` distinct size classes (null counted as one).
+
+    A join on (size class, day type) has only a handful of keys, so as a shuffle join it would
+    send all requested hours of a size class to one task; it must be broadcast, which this check
+    makes safe. It reads only the meta table and stops counting past ``limit``.
+    """
+    return meta.select("surface").distinct().limit(limit + 1).count() <= limit
+
+
 def _lookups(horizon: DataFrame, profiles: Profiles) -> DataFrame:
     """Attach every profile value to the requested hours: one join on ``series_id`` for the
     series-level values, one on (surface, day type) for the size-class mean."""
@@ -91,7 +121,7 @@ def _lookups(horizon: DataFrame, profiles: Profiles) -> DataFrame:
     )
     # A null surface (no meta row, or null in meta) matches the null-surface group.
     cond = F.col("surface").eqNullSafe(F.col("_sf_surface")) & (F.col("offday") == F.col("_sf_offday"))
-    return df.join(sf, cond, "left")
+    return df.join(F.broadcast(sf) if profiles.broadcast_size_classes else sf, cond, "left")
 
 
 def _tier3(variant: str) -> Column:

@@ -1,7 +1,8 @@
 """A lazy view of one data folder: raw tables and the cleaned and derived DataFrames built on them.
 
-Nothing here runs a Spark job; each property only builds (and memoises) a logical plan, so a
-report that needs the cleaned history never scans the training readings.
+Properties only build (and memoise) logical plans, so a report that needs the cleaned history
+never scans the training readings. The one exception is :attr:`Workspace.profiles`, which counts
+the distinct size classes of meta (a small job) to decide whether their profile may be broadcast.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from voltcast.operators import enrich, ingest
-from voltcast.operators.forecast import Profiles, hourly_forecast
+from voltcast.operators.forecast import Profiles, hourly_forecast, size_classes_are_few
 from voltcast.sources.tables import RawTables
 
 
@@ -68,7 +69,10 @@ class Workspace:
     # -- forecasts -----------------------------------------------------------------------------
     @cached_property
     def profiles(self) -> Profiles:
-        return Profiles.from_history(self.history)
+        """Profiles of the short history; the cube is persisted because six profiles read it."""
+        return Profiles.from_history(
+            self.history, persist=True, broadcast_size_classes=size_classes_are_few(self.meta)
+        )
 
     def hourly(self, variant: str) -> DataFrame:
         return hourly_forecast(self.horizon, self.profiles, variant)

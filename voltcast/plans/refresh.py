@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcast.operators.enrich import enrich_readings, expand_horizon
-from voltcast.operators.forecast import Profiles, hourly_forecast, submission
+from voltcast.operators.forecast import Profiles, hourly_forecast, size_classes_are_few, submission
 from voltcast.operators.ingest import clean_requests, parse_meta
 from voltcast.sources.schemas import HISTORY, SUBMISSION_COLUMNS
 from voltcast.sources.tables import COLDSTART_READINGS, FORECAST_REQUESTS, SERIES_META, read_table
@@ -67,7 +67,8 @@ def apply_batch(
         return False
     append_batch(as_tagged(readings, HISTORY), store.history, batch_no)
     history = enrich_readings(cleaned(spark, store.history), meta)
-    hourly = hourly_forecast(expand_horizon(requests, meta), Profiles.from_history(history), "floor")
+    profiles = Profiles.from_history(history, broadcast_size_classes=size_classes_are_few(meta))
+    hourly = hourly_forecast(expand_horizon(requests, meta), profiles, "floor")
     fresh = _with_bucket(submission(requests, hourly), store.buckets)
     stored = read_if_exists(spark, store.totals)
     if stored is None:
