@@ -60,7 +60,8 @@ def backtest_scored(
 ) -> DataFrame:
     """Scored hours: ``series_id, surface, timestamp2, forecast, actual, m, term``."""
     history, horizon = backtest_split(train_clean, meta, history_days, horizon_days)
-    profiles = Profiles.from_history(history, broadcast_size_classes=size_classes_are_few(meta))
+    # The stand-in cube feeds five profiles, so it is persisted rather than recomputed for each.
+    profiles = Profiles.from_history(history, persist=True, broadcast_size_classes=size_classes_are_few(meta))
     fc = hourly_forecast(horizon, profiles, variant, carry=("surface", "actual"))
     m = F.avg("actual").over(Window.partitionBy("series_id"))
     scored = fc.select(
