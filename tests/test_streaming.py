@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same
 from voltcast.plans import reports
 from voltcast.plans.refresh import ForecastStore, apply_batch, arrival_batches, forecast_refresh_upsert
 from voltcast.operators.ingest import clean_requests, parse_meta
@@ -21,9 +22,9 @@ from voltcast.streaming.upsert import cleaned
 
 
 def _same(a, b):
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0
-    assert b.exceptAll(a).count() == 0
+    """Same rows in any order; doubles may differ in the last bits, since distributed sums
+    add in partition order."""
+    assert_same(a, b.select(*a.columns).toPandas())
 
 
 def _split_by_arrival(df, out, parts):
