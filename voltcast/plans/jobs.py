@@ -43,9 +43,13 @@ def ingest_requests(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
 
 
 def forecast_submission(
-    spark: SparkSession, folder: str, out_path: str, variant: str = "scaled", single_file: bool = True
+    spark: SparkSession, folder: str, out_path: str, variant: str = "scaled", single_file: bool = False
 ) -> str:
-    """Forecast every request with a profile variant and write the submission as delimited text."""
+    """Forecast every request with a profile variant and write the submission as delimited text.
+
+    The rows are range-sorted by ``pred_id`` and written in parallel, so the part files read in
+    name order give the submission in request order. ``single_file=True`` writes one file through
+    one task, for small request sets only."""
     ws = Workspace(spark, folder)
     result = FC.submission(ws.requests, ws.hourly(variant)).orderBy("pred_id")
     return write_delimited(result, out_path, single_file=single_file)
