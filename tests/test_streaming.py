@@ -64,14 +64,13 @@ def test_stream_ingest_survives_restart(spark, root, scratch):
 def test_stream_profile_survives_restart(spark, root, scratch):
     folder = f"{root}/sf0.001"
     raw = RawTables.load(spark, folder)
-    meta = parse_meta(raw.series_meta)
     pieces = _split_by_arrival(raw.coldstart_readings, f"{scratch}/split", 2)
     feed_dir = f"{scratch}/feed"
     paths = StreamPaths.under(f"{scratch}/state")
     spark.read.parquet(pieces[0]).write.mode("append").parquet(feed_dir)
-    profile_stream(spark, paths, FileFeed(feed_dir, "*.parquet"), meta)
+    profile_stream(spark, paths, FileFeed(feed_dir, "*.parquet"))
     spark.read.parquet(pieces[1]).write.mode("append").parquet(feed_dir)
-    profile_stream(spark, paths, FileFeed(feed_dir, "*.parquet"), meta)
+    profile_stream(spark, paths, FileFeed(feed_dir, "*.parquet"))
     got = spark.read.parquet(paths.profile).select("series_id", "weekday", "hour", "mean_consum_wh")
     _same(got, reports.profile_weekday_hour(spark, folder))
 

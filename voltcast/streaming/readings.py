@@ -15,10 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.operators.enrich import enrich_readings
-from voltcast.operators.ingest import parse_meta
-from voltcast.operators.profiles import profile_cube, profile_weekday_hour
-from voltcast.sources.schemas import HISTORY, META_SCHEMA, READINGS_SCHEMA, TRAIN
+from voltcast.sources.schemas import HISTORY, READINGS_SCHEMA, TRAIN
+from voltcast.streaming.profile_state import apply_profile_batch
 from voltcast.streaming.upsert import append_batch, cleaned, shared_dir
 
 
@@ -29,10 +27,16 @@ class StreamPaths:
     checkpoint: str
     table: str
     profile: str
+    state: str
 
     @classmethod
     def under(cls, base: str) -> "StreamPaths":
-        return cls(checkpoint=f"{base}/checkpoint", table=f"{base}/readings", profile=f"{base}/profile")
+        return cls(
+            checkpoint=f"{base}/checkpoint",
+            table=f"{base}/readings",
+            profile=f"{base}/profile",
+            state=f"{base}/profile_state",
+        )
 
 
 @dataclass(frozen=True)
@@ -95,23 +99,22 @@ def profile_stream(
     spark: SparkSession,
     paths: StreamPaths,
     history_feed: FileFeed,
-    meta: DataFrame,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Keep the weekday-hour profile of the cold-start history current as readings arrive.
 
     Each batch is merged into the cleaned history (a correction replaces the value it
-    supersedes), then the profile table is rebuilt from the cleaned history, so it is always
-    exactly the profile of the latest valid readings and a replayed batch changes nothing.
+    supersedes) and into running profile sums by
+    :func:`voltcast.streaming.profile_state.apply_profile_batch`, which touches only the reading
+    keys of the batch; the profile table is rewritten from the new sums. Weekday and hour come
+    from the reading instant alone, so the profile needs no meta. A replayed batch changes
+    nothing.
     """
     stream = reading_stream(spark, history_feed, HISTORY, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        append_batch(batch, paths.table, batch_id)
-        history = enrich_readings(cleaned(session, paths.table), meta)
-        profile_weekday_hour(profile_cube(history)).write.mode("overwrite").parquet(paths.profile)
+        apply_profile_batch(batch.sparkSession, batch, batch_id, paths.table, paths.state, paths.profile)
 
     return _run(stream, merge, paths.checkpoint, available_now, "profile_weekday_hour")
 
@@ -131,6 +134,5 @@ def stream_readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_profile_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the cold-start readings of ``folder`` into a fresh weekday-hour profile and return it."""
     paths = StreamPaths.under(shared_dir(spark, "stream_profile_weekday_hour"))
-    meta = parse_meta(spark.read.schema(META_SCHEMA).parquet(f"{folder}/series_meta.parquet"))
-    profile_stream(spark, paths, FileFeed.table(folder, "coldstart_readings"), meta)
+    profile_stream(spark, paths, FileFeed.table(folder, "coldstart_readings"))
     return spark.read.parquet(paths.profile).select("series_id", "weekday", "hour", "mean_consum_wh")
