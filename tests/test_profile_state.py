@@ -7,11 +7,14 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
+from voltcast.operators.enrich import enrich_readings
+from voltcast.operators.ingest import latest_readings, parse_meta
+from voltcast.operators.profiles import CUBE_KEYS, profile_cube
 from voltcast.plans import reports
 from voltcast.plans.refresh import arrival_batches
-from voltcast.sources.schemas import HISTORY, READINGS_SCHEMA
+from voltcast.sources.schemas import CLEAN_READINGS_COLUMNS, HISTORY, META_SCHEMA, READINGS_SCHEMA
 from voltcast.sources.tables import RawTables
-from voltcast.streaming.profile_state import apply_profile_batch
+from voltcast.streaming.profile_state import apply_cube_batch, apply_profile_batch
 from voltcast.streaming.readings import StreamPaths
 
 
@@ -73,3 +76,42 @@ def test_arrival_batches_equal_batch_profile(spark, root, scratch):
     for i, part in enumerate(arrival_batches(raw, 4)):
         apply_profile_batch(spark, part, i, paths.table, paths.state, paths.profile)
     assert_same(_profile(spark, paths), reports.profile_weekday_hour(spark, folder).toPandas())
+
+
+def _cube_from_scratch(spark, rows, meta):
+    clean = latest_readings(rows.select(*CLEAN_READINGS_COLUMNS))
+    return profile_cube(enrich_readings(clean, meta)).select(*CUBE_KEYS, "total", "values", "rows", "lowest")
+
+
+def _feed_cube(spark, scratch, parts, meta):
+    state = None
+    for i, part in enumerate(parts):
+        state = apply_cube_batch(spark, part, i, f"{scratch}/table", f"{scratch}/cube", meta)
+    return state.select(*CUBE_KEYS, "total", "values", "rows", "lowest")
+
+
+def test_cube_state_follows_corrected_minimum(spark, scratch):
+    # Series 7 is a large site whose Monday is a day off.
+    flags = ["True", "False", "False", "False", "False", "False", "False"]
+    meta = parse_meta(spark.createDataFrame([(7, "large", "low", *flags)], META_SCHEMA))
+    # Made-up readings of one series on one Monday hour, then corrections across batches.
+    first = [(1, 7, _t(1, 0), 1.0, None, _t(2, 0)), (2, 7, _t(8, 0), 5.0, None, _t(9, 0)),
+             (3, 9, _t(1, 0), -2.0, None, _t(2, 0))]  # series 9 has no meta row
+    second = [(4, 7, _t(1, 0), 8.0, None, _t(3, 0)),  # the minimum is corrected upward
+              (5, 7, _t(8, 0), 3.0, None, _t(1, 0))]  # late, superseded by row 2: no change
+    third = [(6, 7, _t(8, 0), None, None, _t(10, 0))]  # the other value becomes null
+    parts = [spark.createDataFrame(b, READINGS_SCHEMA).withColumn("source", F.lit(HISTORY))
+             for b in (first, second, third)]
+    got = _feed_cube(spark, scratch, parts, meta)
+    expected = _cube_from_scratch(spark, parts[0].unionByName(parts[1]).unionByName(parts[2]), meta)
+    assert_same(got, expected.toPandas())
+    lows = {r.series_id: r.lowest for r in got.collect()}
+    assert lows == {7: 8.0, 9: -2.0}
+
+
+def test_cube_state_equals_cube_of_arrival_batches(spark, root, scratch):
+    raw = RawTables.load(spark, f"{root}/odd")
+    meta = parse_meta(raw.series_meta)
+    readings = raw.coldstart_readings.withColumn("source", F.lit(HISTORY))
+    got = _feed_cube(spark, scratch, arrival_batches(readings, 4), meta)
+    assert_same(got, _cube_from_scratch(spark, readings, meta).toPandas())

@@ -79,6 +79,11 @@ class Profiles:
         cube = P.profile_cube(history)
         if persist:
             cube = cube.persist(StorageLevel.MEMORY_AND_DISK)
+        return cls.from_cube(cube, broadcast_size_classes)
+
+    @classmethod
+    def from_cube(cls, cube: DataFrame, broadcast_size_classes: bool = False) -> "Profiles":
+        """Every profile from a profile cube (the layout of ``profiles.profile_cube``)."""
         return cls(
             wh=P.profile_weekday_hour(cube),
             offh=P.profile_offday_hour(cube),

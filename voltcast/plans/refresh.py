@@ -3,9 +3,12 @@
 The stored table holds one floor-forecast total per request, partitioned into ``buckets`` by
 ``pred_id``. Applying an arrival batch:
 
-1. merges the batch into the cleaned history (merge-on-read, latest arrival wins);
-2. recomputes every request total from the cleaned history - the size-class profile pools all
-   series, so one series' new readings can move another series' forecast;
+1. merges the batch into the cleaned history (merge-on-read, latest arrival wins) and into the
+   profile-cube state, touching only the reading keys of the batch
+   (:func:`voltcast.streaming.profile_state.apply_cube_batch`);
+2. recomputes every request total from the cube - the size-class profile pools all series, so
+   one series' new readings can move another series' forecast. This reads the requests and the
+   cube, never the whole history;
 3. compares with the stored totals and rewrites only the buckets in which a total changed,
    using dynamic partition overwrite;
 4. records the batch number in a log, so a restart skips batches already applied.
@@ -19,20 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcast.operators.enrich import enrich_readings, expand_horizon
+from voltcast.operators.enrich import expand_horizon
 from voltcast.operators.forecast import Profiles, hourly_forecast, size_classes_are_few, submission
 from voltcast.operators.ingest import clean_requests, parse_meta
 from voltcast.sources.schemas import HISTORY, SUBMISSION_COLUMNS
 from voltcast.sources.tables import COLDSTART_READINGS, FORECAST_REQUESTS, SERIES_META, read_table
-from voltcast.streaming.upsert import (
-    append_batch,
-    applied_batches,
-    as_tagged,
-    cleaned,
-    read_if_exists,
-    record_batch,
-    shared_dir,
-)
+from voltcast.streaming.profile_state import apply_cube_batch
+from voltcast.streaming.upsert import applied_batches, as_tagged, read_if_exists, record_batch, shared_dir
 
 BUCKET = "bucket"
 
@@ -42,6 +38,7 @@ class ForecastStore:
 
     def __init__(self, base: str, buckets: int = 16):
         self.history = f"{base}/history"
+        self.cube = f"{base}/cube"
         self.totals = f"{base}/totals"
         self.log = f"{base}/applied"
         self.buckets = buckets
@@ -65,9 +62,8 @@ def apply_batch(
     """Apply one batch of raw cold-start readings; returns False when it was applied before."""
     if batch_no in applied_batches(spark, store.log):
         return False
-    append_batch(as_tagged(readings, HISTORY), store.history, batch_no)
-    history = enrich_readings(cleaned(spark, store.history), meta)
-    profiles = Profiles.from_history(history, broadcast_size_classes=size_classes_are_few(meta))
+    cube = apply_cube_batch(spark, as_tagged(readings, HISTORY), batch_no, store.history, store.cube, meta)
+    profiles = Profiles.from_cube(cube, broadcast_size_classes=size_classes_are_few(meta))
     hourly = hourly_forecast(expand_horizon(requests, meta), profiles, "floor")
     fresh = _with_bucket(submission(requests, hourly), store.buckets)
     stored = read_if_exists(spark, store.totals)

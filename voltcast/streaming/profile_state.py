@@ -23,12 +23,14 @@ profile (at most 168 rows per series), never by the length of the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltcast.functions import calendar as C
+from voltcast.operators.enrich import enrich_readings
 from voltcast.operators.ingest import READING_KEY, latest_readings
+from voltcast.operators.profiles import CUBE_KEYS
 from voltcast.sources.schemas import CLEAN_READINGS_COLUMNS
 from voltcast.streaming.upsert import append_batch, read_if_exists
 
@@ -38,35 +40,50 @@ TOTAL_TYPE = T.DecimalType(38, 12)
 BATCH = "batch_id"
 
 
-def _signed_contributions(rows: DataFrame, sign: int) -> DataFrame:
-    """Each reading's share of its profile sums, multiplied by ``sign``."""
+def _signed_contributions(rows: DataFrame, keys: dict[str, Column], sign: int) -> DataFrame:
+    """Each reading's share of the sums of its group (``keys``), multiplied by ``sign``; the
+    reading's value is kept as ``value`` for minima."""
     value = F.col("consumption").cast(TOTAL_TYPE)
     return rows.select(
-        "series_id",
-        C.weekday("timestamp").alias("weekday"),
-        C.hour("timestamp").alias("hour"),
+        *[c.alias(name) for name, c in keys.items()],
         (F.coalesce(value, F.lit(0).cast(TOTAL_TYPE)) * F.lit(sign)).cast(TOTAL_TYPE).alias("total"),
         (F.col("consumption").isNotNull().cast("long") * F.lit(sign)).alias("values"),
         F.lit(sign).cast("long").alias("rows"),
+        F.col("consumption").alias("value"),
     )
 
 
-def batch_delta(earlier: DataFrame | None, batch_latest: DataFrame) -> DataFrame:
-    """Change of the profile sums when ``batch_latest`` (one row per reading key) is merged into
-    the cleaned readings ``earlier`` (all arrivals of earlier batches, or None)."""
+def winner_change(earlier: DataFrame | None, batch_latest: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``(new, old)``: the winning reading of every key in ``batch_latest`` after the merge, and
+    its winner before it among ``earlier`` (all arrivals of earlier batches, or None)."""
     batch_latest = batch_latest.select(*CLEAN_READINGS_COLUMNS)
     if earlier is None:
-        return _signed_contributions(batch_latest, 1)
+        return batch_latest, None
     keys = batch_latest.select(*READING_KEY)
     old = latest_readings(earlier.select(*CLEAN_READINGS_COLUMNS).join(keys, list(READING_KEY), "left_semi"))
-    new = latest_readings(old.unionByName(batch_latest))
-    return _signed_contributions(new, 1).unionByName(_signed_contributions(old, -1))
+    return latest_readings(old.unionByName(batch_latest)), old
+
+
+def _delta(new: DataFrame, old: DataFrame | None, keys) -> DataFrame:
+    plus = _signed_contributions(new, keys(new), 1)
+    return plus if old is None else plus.unionByName(_signed_contributions(old, keys(old), -1))
+
+
+def _weekday_hour_keys(rows: DataFrame) -> dict[str, Column]:
+    return {"series_id": F.col("series_id"), "weekday": C.weekday("timestamp"), "hour": C.hour("timestamp")}
+
+
+def batch_delta(earlier: DataFrame | None, batch_latest: DataFrame) -> DataFrame:
+    """Change of the weekday-hour sums when ``batch_latest`` (one row per reading key) is merged
+    into the cleaned readings ``earlier``."""
+    new, old = winner_change(earlier, batch_latest)
+    return _delta(new, old, _weekday_hour_keys).drop("value")
 
 
-def apply_delta(previous: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """The next state: previous sums plus the delta, per profile key."""
-    parts = delta if previous is None else previous.select(*PROFILE_KEYS, "total", "values", "rows").unionByName(delta)
-    return parts.groupBy(*PROFILE_KEYS).agg(
+def apply_delta(previous: DataFrame | None, delta: DataFrame, keys=PROFILE_KEYS) -> DataFrame:
+    """The next state: previous sums plus the delta, per group."""
+    parts = delta if previous is None else previous.select(*keys, "total", "values", "rows").unionByName(delta)
+    return parts.groupBy(*keys).agg(
         F.sum("total").cast(TOTAL_TYPE).alias("total"),
         F.sum("values").alias("values"),
         F.sum("rows").alias("rows"),
@@ -89,14 +106,17 @@ def _versions_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 
 
 def previous_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
-    """The newest state version written before ``batch_id``, or None."""
-    versions = _versions_before(spark, state_path, batch_id)
-    if versions is None:
+    """The newest state version written before ``batch_id``, or None. The versions are found
+    from the folder listing; no data is read to find them."""
+    rows = read_if_exists(spark, state_path)
+    if rows is None:
         return None
-    newest = versions.agg(F.max(BATCH)).first()[0]
-    if newest is None:
+    marker = f"/{BATCH}="
+    found = {int(f.split(marker, 1)[1].split("/", 1)[0]) for f in rows.inputFiles() if marker in f}
+    earlier = [b for b in found if b < int(batch_id)]
+    if not earlier:
         return None
-    return versions.filter(F.col(BATCH) == F.lit(int(newest))).drop(BATCH)
+    return rows.filter(F.col(BATCH) == F.lit(max(earlier))).drop(BATCH)
 
 
 def apply_profile_batch(
@@ -112,3 +132,107 @@ def apply_profile_batch(
     state.write.mode("overwrite").parquet(f"{state_path}/{BATCH}={int(batch_id)}")
     written = spark.read.parquet(f"{state_path}/{BATCH}={int(batch_id)}")
     state_means(written).write.mode("overwrite").parquet(profile_path)
+
+
+# ---- the profile cube behind the forecast ---------------------------------------------------
+
+# Cube cells are keyed by these columns; the size class is a function of the series, so joins
+# between cells use them alone and never compare a null size class.
+CELL_KEYS = ("series_id", "weekday", "hour", "offday", "is_holiday")
+
+
+def cube_step(
+    earlier: DataFrame | None,
+    batch_latest: DataFrame,
+    meta: DataFrame,
+    previous: DataFrame | None,
+    table_rows: DataFrame,
+) -> DataFrame:
+    """The next profile-cube state (``CUBE_KEYS`` with exact ``total``, ``values``, ``rows`` and
+    ``lowest``) after merging ``batch_latest``.
+
+    ``table_rows`` are all arrivals of the cleaned table including this batch. Sums and counts
+    move by the signed deltas. A cell's minimum is the lesser of its previous minimum and the
+    values added, unless a removed winner held the previous minimum; only such cells are
+    recomputed, from the latest rows of their series.
+    """
+    new, old = winner_change(earlier, batch_latest)
+    enriched_new = enrich_readings(new, meta)
+    enriched_old = enrich_readings(old, meta) if old is not None else None
+    delta = _delta(enriched_new, enriched_old, lambda rows: {k: F.col(k) for k in CUBE_KEYS})
+    parts = delta.select(
+        *CUBE_KEYS,
+        "total",
+        "values",
+        "rows",
+        F.lit(None).cast("double").alias("_prev_low"),
+        F.when(F.col("rows") > 0, F.col("value")).alias("_added"),
+        F.when(F.col("rows") < 0, F.col("value")).alias("_removed"),
+    )
+    if previous is not None:
+        parts = previous.select(
+            *CUBE_KEYS,
+            "total",
+            "values",
+            "rows",
+            F.col("lowest").alias("_prev_low"),
+            F.lit(None).cast("double").alias("_added"),
+            F.lit(None).cast("double").alias("_removed"),
+        ).unionByName(parts)
+    cells = (
+        parts.groupBy(*CUBE_KEYS)
+        .agg(
+            F.sum("total").cast(TOTAL_TYPE).alias("total"),
+            F.sum("values").alias("values"),
+            F.sum("rows").alias("rows"),
+            F.min("_prev_low").alias("_prev_low"),
+            F.min("_added").alias("_added"),
+            F.min("_removed").alias("_removed"),
+        )
+        .filter(F.col("rows") > 0)
+        .withColumn("_recompute", F.coalesce(F.col("_removed") <= F.col("_prev_low"), F.lit(False)))
+    )
+    suspect = cells.filter("_recompute").select(*CELL_KEYS)
+    series = suspect.select("series_id").distinct()
+    latest = latest_readings(table_rows.select(*CLEAN_READINGS_COLUMNS).join(series, "series_id", "left_semi"))
+    recomputed = (
+        enrich_readings(latest, meta)
+        .join(suspect, list(CELL_KEYS), "left_semi")
+        .groupBy(*CELL_KEYS)
+        .agg(F.min("consumption").alias("_recomputed"))
+    )
+    return cells.join(recomputed, list(CELL_KEYS), "left").select(
+        *CUBE_KEYS,
+        "total",
+        "values",
+        "rows",
+        F.when(F.col("_recompute"), F.col("_recomputed"))
+        .otherwise(F.least("_prev_low", "_added"))
+        .alias("lowest"),
+    )
+
+
+def cube_view(state: DataFrame) -> DataFrame:
+    """A cube state in the layout of :func:`voltcast.operators.profiles.profile_cube`."""
+    total = F.when(F.col("values") > 0, F.col("total").cast("double"))
+    return state.select(*CUBE_KEYS, total.alias("total"), "values", "rows", "lowest")
+
+
+def apply_cube_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, table: str, state_path: str, meta: DataFrame
+) -> DataFrame:
+    """Merge one batch of tagged readings into the cleaned table and the cube state; returns the
+    new state in profile-cube layout. Replaying a batch recomputes the same state."""
+    earlier = _versions_before(spark, table, batch_id)
+    append_batch(batch, table, batch_id)
+    batch_latest = spark.read.parquet(f"{table}/{BATCH}={int(batch_id)}")
+    table_rows = spark.read.parquet(table).filter(F.col(BATCH) <= F.lit(int(batch_id)))
+    state = cube_step(
+        earlier.drop(BATCH) if earlier is not None else None,
+        batch_latest,
+        meta,
+        previous_state(spark, state_path, batch_id),
+        table_rows.drop(BATCH),
+    )
+    state.write.mode("overwrite").parquet(f"{state_path}/{BATCH}={int(batch_id)}")
+    return cube_view(spark.read.parquet(f"{state_path}/{BATCH}={int(batch_id)}"))
