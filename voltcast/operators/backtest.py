@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from voltcast.functions import calendar as cal
 from voltcast.functions.aggregates import safe_ratio, strict_avg
 from voltcast.operators.enrich import enrich_readings
-from voltcast.operators.forecast import TIER3_SQL, VARIANTS, Profiles, hourly_forecast, size_classes_are_few
+from voltcast.operators.forecast import (
+    TIER3_SQL,
+    VARIANTS,
+    Profiles,
+    hourly_forecast,
+    hourly_variants,
+    size_classes_are_few,
+)
 
 
 def backtest_split(train_clean: DataFrame, meta: DataFrame, history_days: int = 7, horizon_days: int = 7):
@@ -80,12 +87,21 @@ def backtest_nmae(scored: DataFrame, variant: str) -> DataFrame:
 def backtest_variants(
     train_clean: DataFrame, meta: DataFrame, history_days: int = 7, horizon_days: int = 7
 ) -> DataFrame:
-    """``variant, scored_rows, nmae`` of all three profile variants on the same stand-in split."""
-    out = None
-    for v in VARIANTS:
-        part = backtest_nmae(backtest_scored(train_clean, meta, v, history_days, horizon_days), v)
-        out = part if out is None else out.unionByName(part)
-    return out
+    """``variant, scored_rows, nmae`` of all three profile variants on the same stand-in split.
+
+    The split, the profile cube and the lookups are shared: each variant is only a different
+    projection of the same looked-up hours, and one aggregation scores all three.
+    """
+    history, horizon = backtest_split(train_clean, meta, history_days, horizon_days)
+    profiles = Profiles.from_history(history, persist=True, broadcast_size_classes=size_classes_are_few(meta))
+    fc = hourly_variants(horizon, profiles, carry=("actual",))
+    m = F.avg("actual").over(Window.partitionBy("series_id"))
+    scored = fc.withColumn("m", m).select(
+        *[safe_ratio(F.abs(F.col(v) - F.col("actual")), "m").alias(v) for v in VARIANTS]
+    )
+    totals = scored.agg(F.count(F.lit(1)).alias("scored_rows"), *[strict_avg(v).alias(v) for v in VARIANTS])
+    per_variant = F.array(*[F.struct(F.lit(v).alias("variant"), F.col(v).alias("nmae")) for v in VARIANTS])
+    return totals.select("scored_rows", F.inline(per_variant)).select("variant", "scored_rows", "nmae")
 
 
 def backtest_by_surface(scored: DataFrame, variant: str) -> DataFrame:

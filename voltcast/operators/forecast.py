@@ -176,6 +176,20 @@ def hourly_forecast(
     )
 
 
+def hourly_variants(horizon: DataFrame, profiles: Profiles, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The forecast of every variant for each expanded hour from one set of lookups: columns
+    ``pred_id, series_id, timestamp2``, one column per variant, then the ``carry`` columns."""
+    df = _lookups(horizon, profiles)
+    wh, offh, sf = F.col("mean_consum_wh"), F.col("mean_consum_offh"), F.col("mean_consum_sf")
+    return df.select(
+        "pred_id",
+        "series_id",
+        "timestamp2",
+        *[F.coalesce(wh, offh, _tier3(v), sf).alias(v) for v in VARIANTS],
+        *carry,
+    )
+
+
 def holiday_override(hourly: DataFrame, holi: DataFrame) -> DataFrame:
     """On holiday hours, replace the forecast by the all-series holiday mean of that hour.
 
