@@ -252,21 +252,28 @@ def variant_totals(requests: DataFrame, horizon: DataFrame, profiles: Profiles)
     )
 
 
-def tier_mix(hourly_by_variant: dict[str, DataFrame]) -> DataFrame:
-    """Hours and null forecasts per (variant, tier)."""
-    parts = [
-        df.groupBy("tier")
-        .agg(
-            F.count(F.lit(1)).alias("hours"),
-            F.count(F.when(F.col("consumption").isNull(), 1)).alias("null_forecast"),
+def tier_mix(horizon: DataFrame, profiles: Profiles) -> DataFrame:
+    """Hours and null forecasts per (variant, tier).
+
+    The three ladders read the same looked-up hours, so the lookups run once and each hour is
+    expanded into one (variant, tier) entry per variant before a single aggregation.
+    """
+    df = _lookups(horizon, profiles)
+    wh, offh, sf = F.col("mean_consum_wh"), F.col("mean_consum_offh"), F.col("mean_consum_sf")
+    entries = []
+    for v in VARIANTS:
+        t3 = _tier3(v)
+        tier = F.when(wh.isNotNull(), 1).when(offh.isNotNull(), 2).when(t3.isNotNull(), 3).when(sf.isNotNull(), 4)
+        value = F.coalesce(wh, offh, t3, sf)
+        entries.append(
+            F.struct(F.lit(v).alias("variant"), tier.cast("int").alias("tier"), value.isNull().alias("_null"))
         )
-        .select(F.lit(v).alias("variant"), "tier", "hours", "null_forecast")
-        for v, df in hourly_by_variant.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (
+        df.select(F.inline(F.array(*entries)))
+        .groupBy("variant", "tier")
+        .agg(F.count(F.lit(1)).alias("hours"), F.count(F.when(F.col("_null"), 1)).alias("null_forecast"))
+        .select("variant", "tier", "hours", "null_forecast")
+    )
 
 
 def forecast_holiday_summary(hourly: DataFrame) -> DataFrame:

@@ -145,7 +145,7 @@ def variant_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_tier_mix(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
-    return FC.tier_mix({v: ws.hourly(v) for v in FC.VARIANTS})
+    return FC.tier_mix(ws.horizon, ws.profiles)
 
 
 def forecast_holiday_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,8 +211,14 @@ def sample_series(spark: SparkSession, folder: str, seed: int = 12345) -> DataFr
 
 def compare_forecasts(spark: SparkSession, folder: str, series_id: int | None = None) -> DataFrame:
     ws = Workspace(spark, folder)
+    both = FC.hourly_variants(ws.horizon, ws.profiles)
     return D.compare_forecasts(
-        ws.history_clean, ws.hourly("floor"), ws.hourly("scaled"), D.horizon_count(ws.horizon), ws.meta, series_id
+        ws.history_clean,
+        both.withColumn("consumption", F.col("floor")),
+        both.withColumn("consumption", F.col("scaled")),
+        D.horizon_count(ws.horizon),
+        ws.meta,
+        series_id,
     )
 
 
