@@ -27,6 +27,9 @@ from voltcast.sources.schemas import (
 
 READING_KEY = ("source", "series_id", "timestamp")
 
+# Request columns besides the key, in table order.
+REQUEST_BODY_COLUMNS = ("series_id", "timestamp", "temperature", "consumption", "prediction_window")
+
 # Known forecast windows and the hours each covers.
 WINDOW_HOURS = {"hourly": 1, "daily": 24, "weekly": 168}
 
@@ -130,21 +133,21 @@ def window_hours(window: str = "prediction_window"):
 def clean_requests(requests_raw: DataFrame) -> DataFrame:
     """Distinct requests with ``valid`` and ``hours``; fails on two different rows for one pred_id.
 
-    One shuffle by ``pred_id`` serves both the exact-copy removal and the conflict check.
+    One aggregation by ``pred_id`` keeps the least and the greatest row (as structs of the other
+    five columns): exact copies make them equal, and any difference is a conflict. Both are
+    combined map-side before the shuffle, so however many copies a request has, each task sends
+    at most one pair per ``pred_id``.
     """
-    distinct = requests_raw.repartition("pred_id").dropDuplicates()
-    versions = F.count(F.lit(1)).over(Window.partitionBy("pred_id"))
+    body = F.struct(*REQUEST_BODY_COLUMNS)
+    pairs = requests_raw.groupBy("pred_id").agg(F.min(body).alias("_lo"), F.max(body).alias("_hi"))
+    rows = pairs.select("pred_id", "_lo.*", F.col("_lo").eqNullSafe(F.col("_hi")).alias("_same"))
     hours = window_hours()
     conflict = F.raise_error(F.concat(F.lit("conflicting rows for pred_id "), F.col("pred_id").cast("string")))
-    return distinct.withColumn("_versions", versions).select(
+    return rows.select(
         "pred_id",
-        "series_id",
-        "timestamp",
-        "temperature",
-        "consumption",
-        "prediction_window",
-        F.when(F.col("_versions") > 1, conflict).otherwise(hours.isNotNull()).cast("boolean").alias("valid"),
-        F.when(F.col("_versions") > 1, conflict).otherwise(hours).cast("int").alias("hours"),
+        *REQUEST_BODY_COLUMNS,
+        F.when(~F.col("_same"), conflict).otherwise(hours.isNotNull()).cast("boolean").alias("valid"),
+        F.when(~F.col("_same"), conflict).otherwise(hours).cast("int").alias("hours"),
     )
 
 
