@@ -205,3 +205,18 @@ def test_latest_arrival_wins_and_copies_count_once(spark):
     assert got == {(t(1, 1, 0), 2, None), (t(1, 1, 1), 5, 1.0)}
     counts = ingest.readings_ingest_counts(ingest.tag_readings(df, None)).first()
     assert (counts.rows, counts.resent_rows, counts.superseded_rows) == (6, 1, 3)
+
+
+def test_request_copies_spread_over_partitions(spark):
+    # Made-up requests: one pred_id resent 2,000 times across eight partitions, one copy with a
+    # null temperature kept exactly, and a conflict whose two rows sit in different partitions.
+    copies = [(7, 3, t(1, 1), None, 1.5, "daily")] * 2000 + [(8, 3, t(1, 2), 2.0, None, "Daily")] * 3
+    rows = spark.createDataFrame(copies, REQUESTS_SCHEMA).repartition(8)
+    got = {r.pred_id: r for r in ingest.clean_requests(rows).collect()}
+    assert set(got) == {7, 8}
+    assert got[7].hours == 24 and got[7].valid and got[7].temperature is None
+    assert got[8].hours is None and not got[8].valid
+    first = spark.createDataFrame(copies[:1000], REQUESTS_SCHEMA).coalesce(1)
+    other = spark.createDataFrame([(7, 3, t(1, 1), None, 1.5, "weekly")], REQUESTS_SCHEMA)
+    with pytest.raises(Exception, match="conflicting rows for pred_id 7"):
+        ingest.clean_requests(first.unionByName(other)).collect()
