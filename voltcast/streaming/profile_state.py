@@ -6,7 +6,9 @@ changes the sums only at the reading keys (series, instant) it touches, so apply
 
 1. the batch's latest arrival per key;
 2. the previous winner of each of those keys, looked up in the earlier batches of the cleaned
-   table by a semi join on the batch keys (no dedupe or aggregation of the whole history);
+   table by a semi join on the batch keys (no dedupe or aggregation of the whole history). The
+   lookup is first narrowed to the batch's span of instants, a range filter that reaches the
+   Parquet scan; batches are written sorted by instant, so row groups outside it are skipped;
 3. the new winner per key, the latest of the two;
 4. a signed delta: +1 times the new winner's contribution, -1 times the old winner's. A row
    arriving after its superseding row, or a resent row, wins nowhere and cancels to zero.
@@ -59,8 +61,17 @@ def winner_change(earlier: DataFrame | None, batch_latest: DataFrame) -> tuple[D
     batch_latest = batch_latest.select(*CLEAN_READINGS_COLUMNS)
     if earlier is None:
         return batch_latest, None
+    # The span travels as text and is cast back, so no time zone ever shifts it.
+    span = batch_latest.agg(
+        F.min("timestamp").cast("string").alias("lo"), F.max("timestamp").cast("string").alias("hi")
+    ).first()
+    if span["lo"] is None:
+        return batch_latest, None
+    lo, hi = (F.lit(span[k]).cast(batch_latest.schema["timestamp"].dataType) for k in ("lo", "hi"))
+    # Only instants within the batch's span can match; the range reaches the Parquet scan.
+    candidates = earlier.filter(F.col("timestamp").between(lo, hi))
     keys = batch_latest.select(*READING_KEY)
-    old = latest_readings(earlier.select(*CLEAN_READINGS_COLUMNS).join(keys, list(READING_KEY), "left_semi"))
+    old = latest_readings(candidates.select(*CLEAN_READINGS_COLUMNS).join(keys, list(READING_KEY), "left_semi"))
     return latest_readings(old.unionByName(batch_latest)), old
 
 

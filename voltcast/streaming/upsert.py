@@ -46,7 +46,8 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 def append_batch(batch: DataFrame, table: str, batch_id: int) -> None:
     """Write the latest arrival per key of a batch of tagged readings as batch ``batch_id``."""
     latest = latest_readings(batch.select(*CLEAN_READINGS_COLUMNS))
-    latest.write.mode("overwrite").parquet(f"{table}/batch_id={int(batch_id)}")
+    # Sorted by instant within each file, so that lookups of a time range skip row groups.
+    latest.sortWithinPartitions("timestamp").write.mode("overwrite").parquet(f"{table}/batch_id={int(batch_id)}")
 
 
 def cleaned(spark: SparkSession, table: str) -> DataFrame:
