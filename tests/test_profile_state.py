@@ -115,3 +115,21 @@ def test_cube_state_equals_cube_of_arrival_batches(spark, root, scratch):
     readings = raw.coldstart_readings.withColumn("source", F.lit(HISTORY))
     got = _feed_cube(spark, scratch, arrival_batches(readings, 4), meta)
     assert_same(got, _cube_from_scratch(spark, readings, meta).toPandas())
+
+
+def test_state_keeps_two_versions_and_replays(spark, scratch):
+    paths = StreamPaths.under(scratch)
+    # Made-up readings: the same hour corrected in each of five batches, plus a new hour each.
+    batches = [
+        [(10 * i + 1, 1, _t(1, 0), float(i), None, _t(2, i)), (10 * i + 2, 1, _t(1, i + 1), 1.0, None, _t(2, i))]
+        for i in range(5)
+    ]
+    _feed(spark, paths, batches)
+    once = _profile(spark, paths).toPandas()
+    stored = {f.split("/batch_id=")[1].split("/")[0] for f in spark.read.parquet(paths.state).inputFiles()}
+    assert stored == {"3", "4"}
+    last = spark.createDataFrame(batches[-1], READINGS_SCHEMA).withColumn("source", F.lit(HISTORY))
+    apply_profile_batch(spark, last, 4, paths.table, paths.state, paths.profile)
+    assert_same(_profile(spark, paths), once)
+    means = dict(zip(once["hour"], once["mean_consum_wh"]))
+    assert means[0] == 4.0 and len(means) == 6

@@ -17,9 +17,10 @@ The deltas are summed per profile key and added to the previous state version. T
 decimals so that subtracting a superseded value is exact: with doubles, removing a stuck-register
 reading a thousand times larger than the rest would wipe out the small values' digits.
 
-Each batch writes its state as version ``batch_id=N``, computed only from versions before N and
-batches before N, so a replayed batch recomputes the same version. The profile table is then the
-mean of the newest version. Every step reads and writes data sized by the batch or by the
+Each batch's state is computed only from the state before it and the batches before it, so a
+replayed batch recomputes the same state. States live in two slots that take turns (see
+:func:`previous_state`), so storage stays at two versions however long the stream runs. The
+profile table is then the mean of the newest version. Every step reads and writes data sized by the batch or by the
 profile (at most 168 rows per series), never by the length of the history.
 """
 
@@ -116,18 +117,50 @@ def _versions_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     return rows.filter(F.col(BATCH) < F.lit(int(batch_id)))
 
 
-def previous_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
-    """The newest state version written before ``batch_id``, or None. The versions are found
-    from the folder listing; no data is read to find them."""
-    rows = read_if_exists(spark, state_path)
+SLOTS = (0, 1)
+
+
+def _slot_path(state_path: str, slot: int) -> str:
+    return f"{state_path}/slot={slot}"
+
+
+def _slot_version(spark: SparkSession, state_path: str, slot: int) -> int | None:
+    """The batch whose state a slot holds, from the folder listing; no data is read."""
+    rows = read_if_exists(spark, _slot_path(state_path, slot))
     if rows is None:
         return None
     marker = f"/{BATCH}="
     found = {int(f.split(marker, 1)[1].split("/", 1)[0]) for f in rows.inputFiles() if marker in f}
-    earlier = [b for b in found if b < int(batch_id)]
-    if not earlier:
-        return None
-    return rows.filter(F.col(BATCH) == F.lit(max(earlier))).drop(BATCH)
+    return max(found) if found else None
+
+
+def previous_state(spark: SparkSession, state_path: str, batch_id: int) -> tuple[DataFrame | None, int]:
+    """``(state, slot)``: the newest state written before ``batch_id`` (or None), and the slot
+    the state after ``batch_id`` goes to.
+
+    The state lives in two slots that take turns. A batch writes to the slot that does not hold
+    its base, so a replayed batch still finds its base, a slot is never read and overwritten by
+    the same job, and only two versions are ever stored.
+    """
+    versions = {k: _slot_version(spark, state_path, k) for k in SLOTS}
+    usable = {k: v for k, v in versions.items() if v is not None and v < int(batch_id)}
+    if not usable:
+        return None, SLOTS[0]
+    base = max(usable, key=lambda k: usable[k])
+    state = spark.read.parquet(_slot_path(state_path, base)).filter(F.col(BATCH) == F.lit(usable[base])).drop(BATCH)
+    return state, SLOTS[1 - base]
+
+
+def _write_state(spark: SparkSession, state: DataFrame, state_path: str, slot: int, batch_id: int) -> DataFrame:
+    """Replace the slot's content by ``state`` as the version of ``batch_id`` and read it back."""
+    (
+        state.withColumn(BATCH, F.lit(int(batch_id)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(BATCH)
+        .parquet(_slot_path(state_path, slot))
+    )
+    return spark.read.parquet(f"{_slot_path(state_path, slot)}/{BATCH}={int(batch_id)}")
 
 
 def apply_profile_batch(
@@ -139,9 +172,8 @@ def apply_profile_batch(
     append_batch(batch, table, batch_id)
     batch_latest = spark.read.parquet(f"{table}/{BATCH}={int(batch_id)}")
     delta = batch_delta(earlier.drop(BATCH) if earlier is not None else None, batch_latest)
-    state = apply_delta(previous_state(spark, state_path, batch_id), delta)
-    state.write.mode("overwrite").parquet(f"{state_path}/{BATCH}={int(batch_id)}")
-    written = spark.read.parquet(f"{state_path}/{BATCH}={int(batch_id)}")
+    previous, slot = previous_state(spark, state_path, batch_id)
+    written = _write_state(spark, apply_delta(previous, delta), state_path, slot, batch_id)
     state_means(written).write.mode("overwrite").parquet(profile_path)
 
 
@@ -238,12 +270,8 @@ def apply_cube_batch(
     append_batch(batch, table, batch_id)
     batch_latest = spark.read.parquet(f"{table}/{BATCH}={int(batch_id)}")
     table_rows = spark.read.parquet(table).filter(F.col(BATCH) <= F.lit(int(batch_id)))
+    previous, slot = previous_state(spark, state_path, batch_id)
     state = cube_step(
-        earlier.drop(BATCH) if earlier is not None else None,
-        batch_latest,
-        meta,
-        previous_state(spark, state_path, batch_id),
-        table_rows.drop(BATCH),
+        earlier.drop(BATCH) if earlier is not None else None, batch_latest, meta, previous, table_rows.drop(BATCH)
     )
-    state.write.mode("overwrite").parquet(f"{state_path}/{BATCH}={int(batch_id)}")
-    return cube_view(spark.read.parquet(f"{state_path}/{BATCH}={int(batch_id)}"))
+    return cube_view(_write_state(spark, state, state_path, slot, batch_id))
