@@ -20,8 +20,12 @@ reading a thousand times larger than the rest would wipe out the small values' d
 Each batch's state is computed only from the state before it and the batches before it, so a
 replayed batch recomputes the same state. States live in two slots that take turns (see
 :func:`previous_state`), so storage stays at two versions however long the stream runs. The
-profile table is then the mean of the newest version. Every step reads and writes data sized by the batch or by the
-profile (at most 168 rows per series), never by the length of the history.
+profile table is then the mean of the newest version.
+
+Two steps read history: the lookup of earlier winners, narrowed to the batch's span of instants,
+and, for the cube only, the recompute of a minimum whose holder was removed, limited to the
+series concerned. Everything else reads and writes data sized by the batch or by the profile (at
+most 168 rows per series in the weekday-hour state).
 """
 
 from __future__ import annotations
