@@ -64,6 +64,7 @@ class Profiles:
     holi: DataFrame
     series: DataFrame
     broadcast_size_classes: bool = False
+    cube: DataFrame | None = None
 
     @classmethod
     def from_history(
@@ -93,8 +94,14 @@ class Profiles:
             holi=P.profile_holiday(cube),
             series=P.series_lookup(cube),
             broadcast_size_classes=broadcast_size_classes,
+            cube=cube,
         )
 
+    def release(self) -> None:
+        """Drop the cube from the cache once no further job reads these profiles."""
+        if self.cube is not None:
+            self.cube.unpersist()
+
 
 # Largest number of distinct size classes for which the size-class profile (one row per size
 # class and day type) is broadcast; beyond it the lookup is an ordinary join.

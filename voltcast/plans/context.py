@@ -76,3 +76,8 @@ class Workspace:
 
     def hourly(self, variant: str) -> DataFrame:
         return hourly_forecast(self.horizon, self.profiles, variant)
+
+    def close(self) -> None:
+        """Release cached data; call once every job that reads this workspace has run."""
+        if "profiles" in self.__dict__:
+            self.profiles.release()

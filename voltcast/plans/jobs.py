@@ -52,4 +52,7 @@ def forecast_submission(
     one task, for small request sets only."""
     ws = Workspace(spark, folder)
     result = FC.submission(ws.requests, ws.hourly(variant)).orderBy("pred_id")
-    return write_delimited(result, out_path, single_file=single_file)
+    try:
+        return write_delimited(result, out_path, single_file=single_file)
+    finally:
+        ws.close()
