@@ -72,14 +72,12 @@ _PARTS = "row long, doc_id long, text_hash long, text_sha256 string, part int, h
 
 def fingerprints(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, text_hash, text_sha256 and ``print``, its fingerprint."""
-    text = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), normalised(F.col("text")).alias("norm"))
+    text = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), normalised(F.col("text")).alias("norm"))
     starts = F.sequence(F.lit(0), F.greatest(F.ceil(F.char_length("norm") / PART_CHARS).cast("int") - 1, F.lit(0)))
     cut = F.when(F.char_length("norm") <= PART_CHARS, F.array("norm")).otherwise(
         F.transform(starts, lambda i: F.substring("norm", i * PART_CHARS + 1, F.lit(PART_CHARS)))
     )
-    parts = text.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "text_hash", F.sha2("norm", 256).alias("text_sha256"), F.posexplode(cut).alias("part", "part_text")
-    )
+    parts = text.select("row", "doc_id", "text_hash", F.sha2("norm", 256).alias("text_sha256"), F.posexplode(cut).alias("part", "part_text"))
     hashed = parts.mapInArrow(_hash_parts, _PARTS)
 
     def combined(i: int) -> Column:
