@@ -1,7 +1,7 @@
 """Drop lines that recur across documents up to their variable fields.
 
 Lines go down a tree of fixed depth: first by their number of tokens, then by their leading tokens,
-where tokens with digits count as one wildcard. Within a leaf, a token that many documents have at
+where a token counts only up to its first digit. Within a leaf, a token that many documents have at
 its position is constant and every other one is a variable field; the constants are the line's
 template. Templates that many documents hold are page furniture, and their lines are dropped.
 """
@@ -29,13 +29,15 @@ ROWS = 1_000_000
 """Rows of up to some 50 bytes that are broadcast at most."""
 
 
-def _tokens(line: Column) -> Column:
-    """Tokens of a line, those with a digit replaced by a wildcard."""
-    return F.split(F.regexp_replace(F.btrim(F.regexp_replace(line, r"\s+", " ")), r"\S*\d\S*", "<*>"), " ")
+def _masked(line: Column) -> Column:
+    """A line with a wildcard for each token's part from its first digit on."""
+    return F.regexp_replace(F.btrim(line), r"\d\S*", "<*>")
 
 
-def _key(line: Column) -> Column:
-    return F.xxhash64(_tokens(line))
+def _leaf(masked: Column) -> Column:
+    """The leaf of a line, by its number of tokens and its leading ones; null if it has too few."""
+    tokens = F.char_length(masked) - F.char_length(F.replace(masked, F.lit(" "), F.lit(""))) + 1
+    return F.when(tokens >= LEAST_TOKENS, F.xxhash64(tokens, F.substring_index(masked, " ", DEPTH)))
 
 
 def _lines(text: Column) -> Column:
@@ -44,17 +46,18 @@ def _lines(text: Column) -> Column:
 
 def recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     """Per text, by ``digest``, the keys of its lines whose template recurs: ``dropped``."""
-    texts = docs.select(text_digest("text").alias("digest"), F.explode(F.array_distinct(_lines(F.col("text")))).alias("line"))
-    split = texts.withColumn("tokens", _tokens(F.col("line"))).where(F.size("tokens") >= LEAST_TOKENS)
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))
-    lines = stored(split.select("digest", leaf.alias("leaf"), F.xxhash64("tokens").alias("key")).distinct(), "lines")
+    digest, each = text_digest("text").alias("digest"), F.array_distinct(_lines(F.col("text")))
+    keyed = lambda line: F.transform(F.array(_masked(line)), lambda m: F.struct(_leaf(m).alias("leaf"), F.xxhash64(m).alias("key")))[0]
+    lines = docs.select(digest, F.explode(F.transform(each, keyed)).alias("line")).where("line.leaf is not null")
+    lines = stored(lines.select("digest", "line.*").distinct(), "lines")
     counts = lines.groupBy("leaf", "key").agg(F.count(F.lit(1)).alias("texts"))
     leaves = counts.groupBy("leaf").agg(F.sum("texts").alias("all")).where(F.col("all") >= documents).select("leaf")
     counts = stored(counts.join(leaves, "leaf"), "leaf-lines")
     # The words of each distinct line of those leaves, one row per token.
     wanted = small_or_shuffled(counts.select(F.col("key").alias("wanted"), "leaf", "texts"), ROWS)
-    words = split.select(F.xxhash64("tokens").alias("key"), F.transform("tokens", lambda t: F.xxhash64(t)).alias("tokens"))
-    words = words.join(wanted, F.col("key") == F.col("wanted")).groupBy("leaf", "key").agg(F.first("tokens").alias("tokens"), F.first("texts").alias("texts"))
+    masked = docs.select(F.explode(F.transform(each, _masked)).alias("line")).withColumn("key", F.xxhash64("line"))
+    words = masked.join(wanted, F.col("key") == F.col("wanted")).groupBy("leaf", "key").agg(F.first("line").alias("line"), F.first("texts").alias("texts"))
+    words = words.withColumn("tokens", F.transform(F.split("line", " "), lambda t: F.xxhash64(t)))
     placed = stored(words.select("leaf", "key", "texts", F.posexplode("tokens").alias("at", "token")), "line-tokens")
     constant = placed.groupBy("leaf", "at", "token").agg(F.sum("texts").alias("n")).where(F.col("n") >= documents).select("leaf", "at", "token", F.lit(True).alias("constant"))
     marked = placed.join(constant, ["leaf", "at", "token"], "left")
@@ -74,7 +77,7 @@ def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFra
     null, and texts that consist mostly of such lines stay whole.
     """
     dropped = stored(recurring_lines(docs, documents), "dropped-lines").withColumnRenamed("digest", "_digest").withColumnRenamed("dropped", "_dropped")
-    kept = F.array_join(F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("_dropped", _key(line))), "\n")
+    kept = F.array_join(F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("_dropped", F.xxhash64(_masked(line)))), "\n")
     joined = docs.withColumn("_key", text_digest("text")).join(small_or_shuffled(dropped), F.col("_key") == F.col("_digest"), "left")
     joined = joined.withColumn("_kept", F.when(F.col("_dropped").isNotNull(), kept))
     enough = F.char_length("_kept") >= (1 - LOST) * F.char_length("text")

@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 #: 24 bands of 6 registers: a pair at similarity 0.8 shares no band with a probability of 0.0007.
 BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
+#: Orders in which buckets choose their leaders in one round.
+ORDERS = 8
 #: Bytes of text hashed at once.
 SLICE = 2_000_000
 
@@ -202,23 +204,28 @@ def near_copies(docs: DataFrame) -> DataFrame:
     shared = filled.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
     buckets = stored(filled.join(shared, "bucket"), "buckets")
     classes = buckets.select("node", F.col("node").alias("component")).distinct()
-    links, turn = None, 0
+    tested, turn = None, 0
     while True:
-        # A few leader orders per round, so that members meet several others at a bounded cost.
-        order = F.xxhash64("node", F.pmod("bucket", F.lit(4)), F.lit(turn))
-        open_buckets = buckets.join(classes, "node")
-        leaders = open_buckets.groupBy("bucket").agg(
+        # Several leader orders per round, so that members meet several others at a bounded cost.
+        order = F.xxhash64("node", F.pmod("bucket", F.lit(ORDERS)), F.lit(turn))
+        within = buckets.join(classes, "node")
+        leaders = within.groupBy("bucket").agg(
             F.min(F.struct(order.alias("o"), "node", "component")).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high")
         ).where("low < high")
-        pairs = open_buckets.join(leaders, "bucket").where("component <> leader.component").select(
+        pairs = within.join(leaders, "bucket").where("component <> leader.component").select(
             F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")
         ).distinct()
-        found = stored(similar_pairs(stored(pairs, "pairs"), sets), "similar")
+        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+        tested = pairs if tested is None else tested.union(pairs)
+        found = stored(similar_pairs(pairs, sets), "similar")
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        joined = components(links)
-        classes = stored(buckets.select("node").distinct().join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "classes")
+        # Only classes are joined from here on, so later rounds have small graphs.
+        ends = found.join(classes.select(F.col("node").alias("a"), F.col("component").alias("x")), "a").join(
+            classes.select(F.col("node").alias("b"), F.col("component").alias("y")), "b"
+        )
+        joined = components(ends.select(F.col("x").alias("a"), F.col("y").alias("b"))).select(F.col("node").alias("component"), F.col("component").alias("up"))
+        classes = stored(classes.join(joined, "component", "left").select("node", F.coalesce("up", "component").alias("component")), "classes")
         turn += 1
     classed = members.join(classes.where("node <> component"), "node", "left").select("doc_id", "digest", F.coalesce("component", "node").alias("component"))
     kept = classed.groupBy("component").agg(F.min(F.struct("doc_id", "digest")).alias("first"), F.count(F.lit(1)).alias("class_size"))

@@ -7,10 +7,9 @@ that drops white space gives a word the same ids wherever it stands, so ids are
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable
+import string
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Appended to every document.
@@ -19,6 +18,9 @@ END_ID = 1
 WORDS = 600_000
 VOCABULARY = "word_bpe_49k.json"
 
+#: Latin letters that the tokenizer keeps together whatever stands around them.
+LETTERS = string.ascii_letters + "".join(chr(i) for i in range(0xC0, 0x100) if i not in (0xD7, 0xF7))
+
 _encoders: dict[int, "WordEncoder"] = {}
 
 
@@ -36,55 +38,45 @@ def encoder(definition: str) -> "WordEncoder":
     return _encoders[key]
 
 
-class WordEncoder:
-    """``encode(text)``: the ids as little-endian unsigned 32-bit integers, END_ID last.
+class WordEncoder(dict):
+    """Words to their ids as little-endian unsigned 32-bit integers, worked out when first asked for.
 
     For tokenizers that split at white space and drop it.
     """
 
-    #: Letters that the tokenizer keeps together whatever stands around them, and a last full stop or comma.
-    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {"": b""}
-        self.end = np.uint32(END_ID).tobytes()
+        self.end = array("I", [END_ID]).tobytes()
         # Byte-level models spell bytes as printable characters.
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        letters = [chr(i) for i in range(0xDF, 0x100) if i != 0xF7]
-        self.spelling = {ord(c): level.pre_tokenize_str(c)[0][0] for c in letters}
-        self.marks = {m: self._whole(m) for m in ("", ".", ",")}
+        self.spelling = {ord(c): level.pre_tokenize_str(c)[0][0] for c in LETTERS if ord(c) > 127}
+        self.marks = {m: self._whole(m) for m in (".", ",")}
         probes = ("The", "été", "Übergrößen", "ñandú,", "Wort.", "a", "ÀÞÿ", "internationalisation")
-        self.direct = all(self._plain(w) == self._whole(w) for w in probes)
+        self.direct = True
+        self.direct = all(self[w] == self._whole(w) for w in probes)
+        self.clear()
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def _plain(self, word: str) -> bytes | None:
-        """Ids of a word of Latin letters straight from the model, several times faster; else None."""
-        match = self.PLAIN.fullmatch(word)
-        if not match:
-            return None
-        pieces = self.tokenizer.model.tokenize(match[1].lower().translate(self.spelling))
-        return np.array([p.id for p in pieces], np.uint32).tobytes() + self.marks[match[2]]
-
-    def _learn(self, words: Iterable[str]) -> None:
-        known = self.known
-        if len(known) > WORDS:
-            known.clear()
-            known[""] = b""
-        for word in words:
-            if word not in known:
-                known[word] = (self._plain(word) if self.direct else None) or self._whole(word)
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > WORDS:
+            self.clear()
+        if not word or not self.direct:
+            ids = self._whole(word)
+        elif word[-1] in self.marks and len(word) > 1 and not word[:-1].strip(LETTERS):
+            ids = self[word[:-1]] + self.marks[word[-1]]
+        elif word.strip(LETTERS):
+            ids = self._whole(word)
+        elif (plain := word.lower()) != word:
+            ids = self[plain]
+        else:
+            # A word of letters goes straight to the model, which takes a fifth of the time.
+            spelt = word if word.isascii() else word.translate(self.spelling)
+            ids = array("I", [piece.id for piece in self.tokenizer.model.tokenize(spelt)]).tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
-        words = (text or "").replace("\n", " ").split(" ")
-        try:
-            return b"".join([self.known[w] for w in words]) + self.end
-        except KeyError:
-            out = []
-            for i in range(0, len(words), WORDS):
-                part = words[i : i + WORDS]
-                self._learn(part)
-                out += [self.known[w] for w in part]
-            return b"".join(out) + self.end
+        """Ids of a text, END_ID last; null counts as empty."""
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))) + self.end
