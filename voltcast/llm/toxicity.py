@@ -28,7 +28,7 @@ LEAST_TEXTS = 5
 FEATURES = 2000
 #: Strength of the penalty on the weights' sizes. It leaves out words that say little, which would
 #: add up in long texts.
-PENALTY = 5e-4
+PENALTY = 1e-4
 STEPS = 200
 #: The labels at hand, from general to specific; the last one decides.
 CATEGORIES = ("quality", "toxic")
@@ -149,7 +149,7 @@ def learn(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CATEGO
     return Chain(list(categories), *train(rows["text"].tolist(), rows[list(categories)].to_numpy(np.float64)))
 
 
-def toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
+def toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.3) -> DataFrame:
     """``docs`` with ``p_<category>`` per category and ``toxic``, the verdict of the last one.
 
     Columns of these names are replaced. A null text counts as one without words.
