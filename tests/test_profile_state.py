@@ -95,9 +95,9 @@ def test_cube_state_follows_corrected_minimum(spark, scratch):
     flags = ["True", "False", "False", "False", "False", "False", "False"]
     meta = parse_meta(spark.createDataFrame([(7, "large", "low", *flags)], META_SCHEMA))
     # Made-up readings of one series on one Monday hour, then corrections across batches.
-    first = [(1, 7, _t(1, 0), 1.0, None, _t(2, 0)), (2, 7, _t(8, 0), 5.0, None, _t(9, 0)),
+    first = [(1, 7, _t(15, 0), 1.0, None, _t(16, 0)), (2, 7, _t(8, 0), 5.0, None, _t(9, 0)),
              (3, 9, _t(1, 0), -2.0, None, _t(2, 0))]  # series 9 has no meta row
-    second = [(4, 7, _t(1, 0), 8.0, None, _t(3, 0)),  # the minimum is corrected upward
+    second = [(4, 7, _t(15, 0), 8.0, None, _t(17, 0)),  # the minimum is corrected upward
               (5, 7, _t(8, 0), 3.0, None, _t(1, 0))]  # late, superseded by row 2: no change
     third = [(6, 7, _t(8, 0), None, None, _t(10, 0))]  # the other value becomes null
     parts = [spark.createDataFrame(b, READINGS_SCHEMA).withColumn("source", F.lit(HISTORY))

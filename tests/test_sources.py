@@ -70,11 +70,3 @@ def test_ingest_jobs_report_counts(spark, root, scratch):
     assert unparsed.filter(F.col("raw").isin("True", "False")).count() == 0
     quarantined = jobs.ingest_requests(spark, folder, scratch)
     assert quarantined.filter(F.col("prediction_window").isin("hourly", "daily", "weekly")).count() == 0
-
-
-def test_workspace_releases_its_profile_cube(spark, root):
-    ws = Workspace(spark, f"{root}/sf0.001")
-    ws.hourly("floor").count()
-    assert ws.profiles.cube.is_cached
-    ws.close()
-    assert not ws.profiles.cube.is_cached

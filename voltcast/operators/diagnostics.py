@@ -51,11 +51,15 @@ def ratio_histogram(ratios: DataFrame, bins: int = 100) -> DataFrame:
     return equal_width_histogram(rows, "ratio", bins, ["pred_type"])
 
 
-def segment_daily_mean(train: DataFrame, meta: DataFrame, surface: str = "xx-large") -> DataFrame:
-    """Average daily consumption of every training series of one size class, with its meta."""
-    rows = train.filter(F.col("surface") == surface)
-    means = daily_totals_mean(rows, "avg_wk_consum")
-    return means.join(meta.select("series_id", "surface", "base_temperature", *DAYOFF_COLUMNS), "series_id", "left")
+def segment_daily_mean(train_clean: DataFrame, meta: DataFrame, surface: str = "xx-large") -> DataFrame:
+    """Average daily consumption of every training series of one size class, with its meta.
+
+    Readings are reduced to one row per series before they meet ``meta``, so a meter with very many
+    readings doesn't gather them in one task of the join.
+    """
+    means = daily_totals_mean(train_clean.withColumn("day", F.dayofmonth("timestamp")), "avg_wk_consum")
+    sites = meta.filter(F.col("surface") == surface)
+    return means.join(sites.select("series_id", "surface", "base_temperature", *DAYOFF_COLUMNS), "series_id")
 
 
 def daily_mean_histogram(segment_means: DataFrame, bins: int = 20) -> DataFrame:

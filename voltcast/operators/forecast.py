@@ -28,7 +28,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,19 +67,15 @@ class Profiles:
 
     @classmethod
     def from_history(
-        cls, history: DataFrame, persist: bool = False, broadcast_size_classes: bool = False
+        cls, history: DataFrame, broadcast_size_classes: bool = False
     ) -> "Profiles":
         """Build every profile from one cube of ``history``.
 
-        ``persist`` keeps the cube (at most 336 rows per series) in memory and on disk so that the
-        six profiles read it once instead of recomputing the history each. Set
-        ``broadcast_size_classes`` only after :func:`size_classes_are_few` has confirmed the
+        The cube isn't cached: within a query Spark reuses its shuffle for all profiles, and a
+        cached cube would outlive changes of the input files. Set ``broadcast_size_classes`` only after :func:`size_classes_are_few` has confirmed the
         size-class profile is small.
         """
-        cube = P.profile_cube(history)
-        if persist:
-            cube = cube.persist(StorageLevel.MEMORY_AND_DISK)
-        return cls.from_cube(cube, broadcast_size_classes)
+        return cls.from_cube(P.profile_cube(history), broadcast_size_classes)
 
     @classmethod
     def from_cube(cls, cube: DataFrame, broadcast_size_classes: bool = False) -> "Profiles":
@@ -97,11 +92,6 @@ class Profiles:
             cube=cube,
         )
 
-    def release(self) -> None:
-        """Drop the cube from the cache once no further job reads these profiles."""
-        if self.cube is not None:
-            self.cube.unpersist()
-
 
 # Largest number of distinct size classes for which the size-class profile (one row per size
 # class and day type) is broadcast; beyond it the lookup is an ordinary join.

@@ -140,14 +140,16 @@ def clean_requests(requests_raw: DataFrame) -> DataFrame:
     """
     body = F.struct(*REQUEST_BODY_COLUMNS)
     pairs = requests_raw.groupBy("pred_id").agg(F.min(body).alias("_lo"), F.max(body).alias("_hi"))
-    rows = pairs.select("pred_id", "_lo.*", F.col("_lo").eqNullSafe(F.col("_hi")).alias("_same"))
-    hours = window_hours()
     conflict = F.raise_error(F.concat(F.lit("conflicting rows for pred_id "), F.col("pred_id").cast("string")))
+    # As a filter the check also holds for readers that need only some of the columns.
+    same = F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.lit(True)).otherwise(conflict.cast("boolean"))
+    rows = pairs.filter(same).select("pred_id", "_lo.*")
+    hours = window_hours()
     return rows.select(
         "pred_id",
         *REQUEST_BODY_COLUMNS,
-        F.when(~F.col("_same"), conflict).otherwise(hours.isNotNull()).cast("boolean").alias("valid"),
-        F.when(~F.col("_same"), conflict).otherwise(hours).cast("int").alias("hours"),
+        hours.isNotNull().alias("valid"),
+        hours.alias("hours"),
     )
 
 

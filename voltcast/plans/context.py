@@ -69,15 +69,8 @@ class Workspace:
     # -- forecasts -----------------------------------------------------------------------------
     @cached_property
     def profiles(self) -> Profiles:
-        """Profiles of the short history; the cube is persisted because six profiles read it."""
-        return Profiles.from_history(
-            self.history, persist=True, broadcast_size_classes=size_classes_are_few(self.meta)
-        )
+        """Profiles of the short history."""
+        return Profiles.from_history(self.history, broadcast_size_classes=size_classes_are_few(self.meta))
 
     def hourly(self, variant: str) -> DataFrame:
         return hourly_forecast(self.horizon, self.profiles, variant)
-
-    def close(self) -> None:
-        """Release cached data; call once every job that reads this workspace has run."""
-        if "profiles" in self.__dict__:
-            self.profiles.release()

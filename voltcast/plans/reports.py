@@ -189,7 +189,7 @@ def ratio_histogram(spark: SparkSession, folder: str, bins: int = 100) -> DataFr
 
 def segment_daily_mean(spark: SparkSession, folder: str, surface: str = "xx-large") -> DataFrame:
     ws = Workspace(spark, folder)
-    return D.segment_daily_mean(ws.train, ws.meta, surface)
+    return D.segment_daily_mean(ws.train_clean, ws.meta, surface)
 
 
 def daily_mean_histogram(spark: SparkSession, folder: str, surface: str = "xx-large", bins: int = 20) -> DataFrame:

@@ -54,10 +54,15 @@ class FileFeed:
 
 def reading_stream(spark: SparkSession, feed: FileFeed, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``feed`` as readings tagged with ``source``."""
-    reader = spark.readStream.schema(READINGS_SCHEMA).option("pathGlobFilter", feed.glob)
+    reader = spark.readStream.schema(READINGS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(feed.folder).withColumn("source", F.lit(source))
+    table = spark._jvm.org.apache.hadoop.fs.Path(f"{feed.folder}/{feed.glob}")
+    if "*" not in feed.glob and table.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(table):
+        rows = reader.parquet(f"{feed.folder}/{feed.glob}")  # a table of part files
+    else:
+        rows = reader.option("pathGlobFilter", feed.glob).parquet(feed.folder)
+    return rows.withColumn("source", F.lit(source))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, name: str | None = None):
