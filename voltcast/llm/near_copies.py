@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
 #: Orders in which buckets choose their leaders in one round.
 ORDERS = 8
+#: Leaders of a bucket: one in the first round, four times as many in each later one, up to this.
+LEADERS = 64
 #: Bytes of text hashed at once.
 SLICE = 2_000_000
 
@@ -163,14 +166,25 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _flat(sets: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """All elements of binary shingle sets end to end, and how many each set has."""
+    edges = np.frombuffer(sets.buffers()[1], np.int32)[sets.offset : sets.offset + len(sets) + 1]
+    return np.frombuffer(sets.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]].view(np.uint32), np.diff(edges) // 4
+
+
 def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        similar = []
-        for a, b in zip(batch.column("set_a"), batch.column("set_b")):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (a, b))
-            common = len(np.intersect1d(x, y)) if min(len(x), len(y)) >= SIMILARITY * max(len(x), len(y)) else 0
-            similar.append(common >= SIMILARITY * (len(x) + len(y) - common))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(similar, pa.bool_())], names=["a", "b", "similar"])
+        sizes = np.add(*(pc.binary_length(batch.column(c)).to_numpy() for c in ("set_a", "set_b")))
+        cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE)) + 1), len(sizes)]
+        for i, j in zip(cuts, cuts[1:]):
+            part = batch.slice(i, j - i)
+            (x, in_x), (y, in_y) = _flat(part.column("set_a")), _flat(part.column("set_b"))
+            pair = np.arange(j - i, dtype=np.uint64) << np.uint64(32)
+            # Each set has an element once, so neighbours that are equal lie in both sets of a pair.
+            both = np.sort(np.concatenate([np.repeat(pair, in_x) | x, np.repeat(pair, in_y) | y]))
+            common = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(32)).astype(np.int64), minlength=j - i)
+            similar = pa.array(common >= SIMILARITY * (in_x + in_y - common))
+            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), similar], names=["a", "b", "similar"])
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -199,20 +213,25 @@ def near_copies(docs: DataFrame) -> DataFrame:
     members = stored(rows.select("doc_id", "digest").join(rows.groupBy("digest").agg(F.min("row").alias("node")), "digest"), "members")
     nodes = members.select("node").distinct()
     sets = rows.select(F.col("row").alias("node"), "shingles")
-    filled = rows.where(F.octet_length("shingles") > 0).select(F.col("row").alias("node"), F.explode("bands").alias("bucket"))
+    filled = rows.where(F.octet_length("shingles") > 0).select(F.col("row").alias("node"), F.octet_length("shingles").alias("size"), F.explode("bands").alias("bucket"))
     filled = filled.join(nodes, "node", "left_semi")
-    shared = filled.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
+    shared = filled.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     buckets = stored(filled.join(shared, "bucket"), "buckets")
     classes = buckets.select("node", F.col("node").alias("component")).distinct()
     tested, turn = None, 0
     while True:
+        # A bucket that has come to lie in one class has no more to tell.
+        within = buckets.join(classes, "node")
+        mixed = within.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+        within = stored(within.join(mixed, "bucket"), "mixed-buckets")
+        buckets = within.select("node", "size", "bucket")
         # Several leader orders per round, so that members meet several others at a bounded cost.
         order = F.xxhash64("node", F.pmod("bucket", F.lit(ORDERS)), F.lit(turn))
-        within = buckets.join(classes, "node")
-        leaders = within.groupBy("bucket").agg(
-            F.min(F.struct(order.alias("o"), "node", "component")).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high")
-        ).where("low < high")
-        pairs = within.join(leaders, "bucket").where("component <> leader.component").select(
+        slot = F.pmod(F.xxhash64(order), F.lit(min(4**turn, LEADERS)))
+        leaders = within.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct(order.alias("o"), "node", "component", "size")).alias("leader"))
+        # Texts whose lengths differ too much can't be similar.
+        alike = F.least("size", "leader.size") >= SIMILARITY * F.greatest("size", "leader.size")
+        pairs = within.join(leaders, "bucket").where((F.col("component") != F.col("leader.component")) & alike).select(
             F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")
         ).distinct()
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
