@@ -15,9 +15,9 @@ from voltcast.operators.profiles import daily_totals_mean
 from voltcast.sources.schemas import DAYOFF_COLUMNS
 
 
-def series_span(train_clean: DataFrame) -> DataFrame:
+def series_span(readings: DataFrame) -> DataFrame:
     """First and last timestamp of each series and the whole seconds between them."""
-    g = train_clean.groupBy("series_id").agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+    g = readings.groupBy("series_id").agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
     return g.withColumn("span_seconds", F.timestamp_diff("SECOND", F.col("first_ts"), F.col("last_ts")).cast("long"))
 
 

@@ -160,7 +160,8 @@ def unseen_offday_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_span(spark: SparkSession, folder: str) -> DataFrame:
-    return D.series_span(Workspace(spark, folder).train_clean)
+    # Resent and corrected readings repeat an instant, so the span needs no cleaning.
+    return D.series_span(Workspace(spark, folder).raw.meter_readings)
 
 
 def history_count(spark: SparkSession, folder: str) -> DataFrame:
