@@ -86,9 +86,9 @@ def temperature_response(history: DataFrame, k: int = 2) -> DataFrame:
     )
 
 
-def dayoff_pattern(history_clean: DataFrame, meta: DataFrame) -> DataFrame:
+def dayoff_pattern(readings: DataFrame, meta: DataFrame) -> DataFrame:
     """Parsed day-off flags of every series with history; all null without a meta row."""
-    ids = history_clean.select("series_id").distinct()
+    ids = readings.select("series_id").distinct()
     return ids.join(meta.select("series_id", *DAYOFF_COLUMNS), "series_id", "left")
 
 

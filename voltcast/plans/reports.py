@@ -48,7 +48,7 @@ def expand_horizon(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar parts of every distinct reading instant."""
-    return E.calendar_features(Workspace(spark, folder).clean)
+    return E.calendar_features(Workspace(spark, folder).tagged)
 
 
 # ---- profiles ------------------------------------------------------------------------------
@@ -203,7 +203,7 @@ def temperature_response(spark: SparkSession, folder: str, k: int = 2) -> DataFr
 
 def dayoff_pattern(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder)
-    return D.dayoff_pattern(ws.history_clean, ws.meta)
+    return D.dayoff_pattern(ws.raw.coldstart_readings, ws.meta)
 
 
 def sample_series(spark: SparkSession, folder: str, seed: int = 12345) -> DataFrame:
