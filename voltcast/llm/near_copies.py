@@ -8,8 +8,10 @@ on a register with a probability equal to their weighted Jaccard similarity. Poi
 order of time and only as far as needed to fill the registers, so the cost per shingle is small.
 
 Documents that agree on a whole band of registers are candidates. Within such a bucket members are
-compared with chosen leaders, not with each other, by the true overlap of their multisets. Buckets
-whose members still lie in several classes get new leaders until a round finds no more links.
+compared with chosen leaders, not with each other, by the true overlap of their multisets. Once few
+members lie outside a bucket's largest class, all of them lead: that covers every pair that could
+still join two classes, and the bucket is done. The others get new leaders until a round finds no
+more links.
 """
 
 from __future__ import annotations
@@ -33,7 +35,8 @@ BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
 #: Orders in which buckets choose their leaders in one round.
 ORDERS = 8
-#: Leaders of a bucket: one in the first round, four times as many in each later one, up to this.
+#: Leaders of a bucket at most, after a first round with one. A bucket with no more members than this
+#: outside its largest class is settled in one round.
 LEADERS = 64
 #: Bytes of text hashed at once.
 SLICE = 2_000_000
@@ -222,13 +225,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
     while True:
         # A bucket that has come to lie in one class has no more to tell.
         within = buckets.join(classes, "node")
-        mixed = within.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+        parts = within.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+        mixed = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0")
+        mixed = mixed.select("bucket", F.col("main.component").alias("main"), (F.col("outside") > (LEADERS if turn else 1)).alias("open"))
         within = stored(within.join(mixed, "bucket"), "mixed-buckets")
-        buckets = within.select("node", "size", "bucket")
+        buckets = within.where("open").select("node", "size", "bucket")
         # Several leader orders per round, so that members meet several others at a bounded cost.
         order = F.xxhash64("node", F.pmod("bucket", F.lit(ORDERS)), F.lit(turn))
-        slot = F.pmod(F.xxhash64(order), F.lit(min(4**turn, LEADERS)))
-        leaders = within.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct(order.alias("o"), "node", "component", "size")).alias("leader"))
+        slot = F.pmod(F.xxhash64(order), F.lit(LEADERS if turn else 1))
+        leaders = within.where("open").groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct(order.alias("o"), "node", "component", "size")).alias("leader"))
+        # Of any two members in different classes, one is outside the largest class.
+        outside = within.where("not open and component <> main").select("bucket", F.struct("node", "component", "size").alias("leader"))
+        leaders = outside.union(leaders.select("bucket", F.struct("leader.node", "leader.component", "leader.size")))
         # Texts whose lengths differ too much can't be similar.
         alike = F.least("size", "leader.size") >= SIMILARITY * F.greatest("size", "leader.size")
         pairs = within.join(leaders, "bucket").where((F.col("component") != F.col("leader.component")) & alike).select(
@@ -245,6 +253,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
         )
         joined = components(ends.select(F.col("x").alias("a"), F.col("y").alias("b"))).select(F.col("node").alias("component"), F.col("component").alias("up"))
         classes = stored(classes.join(joined, "component", "left").select("node", F.coalesce("up", "component").alias("component")), "classes")
+        if buckets.isEmpty():
+            break
         turn += 1
     classed = members.join(classes.where("node <> component"), "node", "left").select("doc_id", "digest", F.coalesce("component", "node").alias("component"))
     kept = classed.groupBy("component").agg(F.min(F.struct("doc_id", "digest")).alias("first"), F.count(F.lit(1)).alias("class_size"))
