@@ -46,17 +46,20 @@ def _lines(text: Column) -> Column:
 
 def recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     """Per text, by ``digest``, the keys of its lines whose template recurs: ``dropped``."""
-    digest, each = text_digest("text").alias("digest"), F.array_distinct(_lines(F.col("text")))
-    keyed = lambda line: F.transform(F.array(_masked(line)), lambda m: F.struct(_leaf(m).alias("leaf"), F.xxhash64(m).alias("key")))[0]
-    lines = docs.select(digest, F.explode(F.transform(each, keyed)).alias("line")).where("line.leaf is not null")
-    lines = stored(lines.select("digest", "line.*").distinct(), "lines")
+    # Lines are masked in the array, so that later steps read the result and don't repeat the work.
+    each = F.array_distinct(F.transform(_lines(F.col("text")), _masked))
+    # The digest has its own step, else it would be worked out again for every line of the text. No
+    # text is without lines; the outer form spares a filter that would make the array once more.
+    lines = docs.select(text_digest("text").alias("digest"), each.alias("lines")).select("digest", F.explode_outer("lines").alias("line"))
+    lines = lines.select("digest", _leaf(F.col("line")).alias("leaf"), F.xxhash64("line").alias("key"))
+    lines = stored(lines.where("leaf is not null").distinct(), "lines")
     counts = lines.groupBy("leaf", "key").agg(F.count(F.lit(1)).alias("texts"))
     leaves = counts.groupBy("leaf").agg(F.sum("texts").alias("all")).where(F.col("all") >= documents).select("leaf")
     counts = stored(counts.join(leaves, "leaf"), "leaf-lines")
     # The words of each distinct line of those leaves, one row per token.
     wanted = small_or_shuffled(counts.select(F.col("key").alias("wanted"), "leaf", "texts"), ROWS)
-    masked = docs.select(F.explode(F.transform(each, _masked)).alias("line")).withColumn("key", F.xxhash64("line"))
-    words = masked.join(wanted, F.col("key") == F.col("wanted")).groupBy("leaf", "key").agg(F.first("line").alias("line"), F.first("texts").alias("texts"))
+    masked = docs.select(F.explode_outer(each).alias("line")).withColumn("key", F.xxhash64("line"))
+    words = masked.join(wanted, F.col("key") == F.col("wanted")).select("leaf", "key", "texts", "line").distinct()
     words = words.withColumn("tokens", F.transform(F.split("line", " "), lambda t: F.xxhash64(t)))
     placed = stored(words.select("leaf", "key", "texts", F.posexplode("tokens").alias("at", "token")), "line-tokens")
     constant = placed.groupBy("leaf", "at", "token").agg(F.sum("texts").alias("n")).where(F.col("n") >= documents).select("leaf", "at", "token", F.lit(True).alias("constant"))
