@@ -133,3 +133,17 @@ def test_state_keeps_two_versions_and_replays(spark, scratch):
     assert_same(_profile(spark, paths), once)
     means = dict(zip(once["hour"], once["mean_consum_wh"]))
     assert means[0] == 4.0 and len(means) == 6
+
+
+def test_empty_first_batches(spark, scratch):
+    paths = StreamPaths.under(scratch)
+    _feed(spark, paths, [[]])
+    assert _profile(spark, paths).count() == 0
+    _feed(spark, paths, [[], [], [(1, 1, _t(1, 0), 3.0, None, _t(2, 0))]])  # a made-up reading
+    assert [r.mean_consum_wh for r in _profile(spark, paths).collect()] == [3.0]
+
+
+def test_cube_state_of_an_empty_history(spark, scratch):
+    meta = parse_meta(spark.createDataFrame([], META_SCHEMA))
+    empty = spark.createDataFrame([], READINGS_SCHEMA).withColumn("source", F.lit(HISTORY))
+    assert _feed_cube(spark, scratch, [empty, empty], meta).count() == 0

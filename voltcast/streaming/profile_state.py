@@ -157,14 +157,15 @@ def previous_state(spark: SparkSession, state_path: str, batch_id: int) -> tuple
 
 def _write_state(spark: SparkSession, state: DataFrame, state_path: str, slot: int, batch_id: int) -> DataFrame:
     """Replace the slot's content by ``state`` as the version of ``batch_id`` and read it back."""
+    versioned = state.withColumn(BATCH, F.lit(int(batch_id)))
     (
-        state.withColumn(BATCH, F.lit(int(batch_id)))
-        .write.mode("overwrite")
+        versioned.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(BATCH)
         .parquet(_slot_path(state_path, slot))
     )
-    return spark.read.parquet(f"{_slot_path(state_path, slot)}/{BATCH}={int(batch_id)}")
+    # An empty state leaves no files to learn the columns from.
+    return spark.read.schema(versioned.schema).parquet(_slot_path(state_path, slot)).drop(BATCH)
 
 
 def apply_profile_batch(
