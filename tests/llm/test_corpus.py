@@ -94,6 +94,16 @@ def test_near_copies(spark):
     assert near_copies(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_near_copies_among_pages_of_one_template(spark, monkeypatch):
+    # Few leaders make the buckets of these few pages large ones.
+    monkeypatch.setattr("voltcast.llm.near_copies.LEADERS", 2)
+    template = prose(0, 200)
+    # Pages are 0.78 alike; pages 2 i and 2 i + 1 share four more words, which makes it 0.81.
+    pages = [" ".join(template + prose(1000 + i // 2, 4) + prose(2000 + i, 24)) for i in range(300)]
+    rows = near_copies(frame(spark, pages)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 for i in range(300)}
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 200)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

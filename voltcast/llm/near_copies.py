@@ -11,7 +11,8 @@ Documents that agree on a whole band of registers are candidates. Within such a
 compared with chosen leaders, not with each other, by the true overlap of their multisets. Once few
 members lie outside a bucket's largest class, all of them lead: that covers every pair that could
 still join two classes, and the bucket is done. The others get new leaders until a round finds no
-more links.
+more links. What is then left are many texts that share much and yet mostly too little, such as pages
+of one template; their pairs are found exactly, by the rarest shingles of each text.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ ORDERS = 8
 #: Leaders of a bucket at most, after a first round with one. A bucket with no more members than this
 #: outside its largest class is settled in one round.
 LEADERS = 64
+#: Size classes of texts per factor 1 / SIMILARITY, the most by which similar texts differ in size.
+SIZES = 16
+#: Elements that are broadcast at most.
+ELEMENTS = 1_000_000
 #: Bytes of text hashed at once.
 SLICE = 2_000_000
 
@@ -200,6 +205,67 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.mapInArrow(_overlap, "a long, b long, similar boolean").where("similar").select("a", "b")
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(pc.binary_length(batch.column("shingles")).to_numpy(), dtype=np.int64) // SLICE)) + 1), len(batch)]
+        for i, j in zip(cuts, cuts[1:]):
+            part = batch.slice(i, j - i)
+            items, sizes = _flat(part.column("shingles"))
+            columns = [np.repeat(part.column(c).to_numpy(), sizes) for c in ("node", "component")]
+            columns += [np.repeat(sizes, sizes).astype(np.int64), items.astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "component", "size", "element"])
+
+
+def pairs_by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``members`` (``node``, ``component``), among them all similar ones of different components.
+
+    All sets are put in one order, rare elements first. Similar sets of n and m elements share at
+    least k = SIMILARITY / (1 + SIMILARITY) * (n + m), so the first one they share has k - 1 or more
+    behind it in both. Only such elements are joined, for each class of sizes that the other set may
+    have. What a template gives to very many texts comes last and is joined only if it is enough.
+    """
+    share, step = SIMILARITY / (1 + SIMILARITY), -math.log(SIMILARITY) / SIZES
+    elements = stored(sets.join(members, "node").select("node", "component", "shingles").mapInArrow(_elements, "node long, component long, size long, element long"), "elements")
+    # An element of one text alone comes before all others and joins nothing.
+    several = stored(elements.groupBy("element").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "shared-elements")
+    ordered = elements.join(small_or_shuffled(several, ELEMENTS), "element").groupBy("node", "component", "size").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "element"))).alias("shared")
+    )
+    size_class = lambda size: F.floor(F.log(size) / step)
+    # The margins only guard against rounding.
+    others = F.sequence(size_class(F.col("size") * SIMILARITY * 0.999), size_class(F.col("size") / SIMILARITY * 1.001))
+    reach = ordered.withColumn("own", size_class(F.col("size"))).withColumn("other", F.explode(others))
+    least = share * (F.col("size") + F.exp(F.col("other") * step)) - 0.001
+    first = F.greatest(F.floor(F.size("shared") - least) + 1, F.lit(0)).cast("int")
+    reach = reach.select("node", "component", "size", "own", "other", F.size("shared").alias("n"), F.posexplode(F.slice("shared", F.lit(1), first)).alias("at", "item"))
+    key = ["element", "low", "high"]
+    reach = stored(reach.select(
+        "node", "component", "size", "own", "other", F.col("item.element").alias("element"), (F.col("n") - F.col("at")).alias("rest"),
+        F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+    ), "rare-elements")
+    # Of any two members in different classes, one is outside the largest class.
+    parts = reach.groupBy(*key, "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = parts.groupBy(*key).agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    reach = stored(reach.join(mixed.drop("parts"), key), "mixed-elements")
+    outside = reach.where("component <> main").select(
+        "element", F.col("own").alias("other"), F.col("other").alias("own"), F.struct("node", "component", "size", "rest").alias("mate")
+    )
+    enough = F.least("rest", "mate.rest") >= share * (F.col("size") + F.col("mate.size")) - 0.001
+    return reach.join(outside, ["element", "own", "other"]).where((F.col("component") != F.col("mate.component")) & enough).select(
+        F.least("node", "mate.node").alias("a"), F.greatest("node", "mate.node").alias("b")
+    ).distinct()
+
+
+def _joined(classes: DataFrame, found: DataFrame) -> DataFrame:
+    """``classes`` (``node``, ``component``) after the links ``a``, ``b``."""
+    # Only classes are joined, so later rounds have small graphs.
+    ends = found.join(classes.select(F.col("node").alias("a"), F.col("component").alias("x")), "a").join(
+        classes.select(F.col("node").alias("b"), F.col("component").alias("y")), "b"
+    )
+    joined = components(ends.select(F.col("x").alias("a"), F.col("y").alias("b"))).select(F.col("node").alias("component"), F.col("component").alias("up"))
+    return stored(classes.join(joined, "component", "left").select("node", F.coalesce("up", "component").alias("component")), "classes")
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """One row per document: ``class_id``, ``class_size`` and ``kept``.
 
@@ -245,17 +311,19 @@ def near_copies(docs: DataFrame) -> DataFrame:
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         tested = pairs if tested is None else tested.union(pairs)
         found = stored(similar_pairs(pairs, sets), "similar")
-        if found.isEmpty():
+        if not found.isEmpty():
+            classes = _joined(classes, found)
+        elif turn:
             break
-        # Only classes are joined from here on, so later rounds have small graphs.
-        ends = found.join(classes.select(F.col("node").alias("a"), F.col("component").alias("x")), "a").join(
-            classes.select(F.col("node").alias("b"), F.col("component").alias("y")), "b"
-        )
-        joined = components(ends.select(F.col("x").alias("a"), F.col("y").alias("b"))).select(F.col("node").alias("component"), F.col("component").alias("up"))
-        classes = stored(classes.join(joined, "component", "left").select("node", F.coalesce("up", "component").alias("component")), "classes")
         if buckets.isEmpty():
             break
         turn += 1
+    if not buckets.isEmpty():
+        left = stored(buckets.select("node").distinct().join(classes, "node"), "open-members")
+        pairs = stored(pairs_by_rare_shingles(left, sets).join(tested, ["a", "b"], "left_anti"), "pairs")
+        found = stored(similar_pairs(pairs, sets), "similar")
+        if not found.isEmpty():
+            classes = _joined(classes, found)
     classed = members.join(classes.where("node <> component"), "node", "left").select("doc_id", "digest", F.coalesce("component", "node").alias("component"))
     kept = classed.groupBy("component").agg(F.min(F.struct("doc_id", "digest")).alias("first"), F.count(F.lit(1)).alias("class_size"))
     return classed.join(kept, "component").select(
