@@ -56,6 +56,16 @@ def test_furniture_lines_go_and_content_stays(spark):
     assert drop_recurring_lines(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_furniture_goes_from_short_pages_and_copies_stay_whole(spark):
+    passage = " ".join(prose(500, 80))
+    pages = [passage + "\n" + " ".join(prose(i, 40)) for i in range(20)]
+    lines = [" ".join(prose(600 + k, 12)) for k in range(30)]
+    copies = ["\n".join([*lines[:i], " ".join(prose(700 + i, 12)), *lines[i + 1 :]]) for i in range(20)]
+    rows = {r.doc_id: r.text for r in drop_recurring_lines(frame(spark, pages + copies)).collect()}
+    assert [rows[i] for i in range(20)] == [" ".join(prose(i, 40)) for i in range(20)]
+    assert [rows[20 + i] for i in range(20)] == copies
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     same = []

@@ -4,6 +4,7 @@ Lines go down a tree of fixed depth: first by their number of tokens, then by th
 where a token counts only up to its first digit. Within a leaf, a token that many documents have at
 its position is constant and every other one is a variable field; the constants are the line's
 template. Templates that many documents hold are page furniture, and their lines are dropped.
+Documents that are near copies of each other count as one there, as they share their content too.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcast.llm.common import read_documents, small_or_shuffled, stored, text_digest
+from voltcast.llm.near_copies import near_copies
 
 #: Leading tokens that choose the leaf.
 DEPTH = 3
@@ -21,9 +23,6 @@ LEAST_TOKENS = 5
 DOCUMENTS = 8
 #: Share of a template's tokens that must be constant.
 CONSTANT = 0.6
-#: A text that would lose more of its characters than this is a copy, not a page with furniture. It
-#: is left whole for the removal of copies, which keeps one of them.
-LOST = 0.5
 
 ROWS = 1_000_000
 """Rows of up to some 50 bytes that are broadcast at most."""
@@ -44,6 +43,11 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _spread(held: DataFrame, by: str, documents: int) -> DataFrame:
+    """The templates that lie in at least ``documents`` different values of ``by``."""
+    return held.select("template", by).distinct().groupBy("template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= documents).select("template")
+
+
 def recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     """Per text, by ``digest``, the keys of its lines whose template recurs: ``dropped``."""
     # Lines are masked in the array, so that later steps read the result and don't repeat the work.
@@ -69,22 +73,25 @@ def recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
         (F.count("constant") / F.count(F.lit(1))).alias("share"),
     ).where(F.col("share") >= CONSTANT)
     held = lines.join(small_or_shuffled(stored(templates.select("leaf", "key", "template"), "templates"), ROWS), ["leaf", "key"])
-    recurring = held.select("template", "digest").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= documents).select("template")
-    return held.join(small_or_shuffled(recurring), "template").groupBy("digest").agg(F.collect_set("key").alias("dropped"))
+    held = stored(held.join(small_or_shuffled(_spread(held, "digest", documents)), "template"), "held-lines")
+    # The lines of a text with many near copies recur as well, but they are its content.
+    holders = small_or_shuffled(held.select(F.col("digest").alias("holder")).distinct(), ROWS)
+    texts = docs.select("text", text_digest("text").alias("digest")).join(holders, F.col("digest") == F.col("holder"), "left_semi")
+    copies = near_copies(texts.select(F.xxhash64("digest").alias("doc_id"), "text")).select("digest", F.col("class_id").alias("class")).distinct()
+    held = stored(held.join(copies, "digest"), "classed-lines")
+    return held.join(small_or_shuffled(_spread(held, "class", documents)), "template").groupBy("digest").agg(F.collect_set("key").alias("dropped"))
 
 
 def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     """``docs`` without the lines whose template ``documents`` distinct texts or more hold.
 
-    All rows and columns stay; only ``text`` changes. Copies of a text count once. Null texts stay
-    null, and texts that consist mostly of such lines stay whole.
+    All rows and columns stay; only ``text`` changes. Copies of a text count once, near ones too. Null
+    texts stay null, and texts that consist of such lines alone become empty.
     """
     dropped = stored(recurring_lines(docs, documents), "dropped-lines").withColumnRenamed("digest", "_digest").withColumnRenamed("dropped", "_dropped")
     kept = F.array_join(F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("_dropped", F.xxhash64(_masked(line)))), "\n")
     joined = docs.withColumn("_key", text_digest("text")).join(small_or_shuffled(dropped), F.col("_key") == F.col("_digest"), "left")
-    joined = joined.withColumn("_kept", F.when(F.col("_dropped").isNotNull(), kept))
-    enough = F.char_length("_kept") >= (1 - LOST) * F.char_length("text")
-    text = F.when(enough, F.col("_kept")).otherwise(F.col("text")).alias("text")
+    text = F.when(F.col("_dropped").isNotNull(), kept).otherwise(F.col("text")).alias("text")
     return joined.select(*[text if c == "text" else F.col(f"`{c}`") for c in docs.columns])
 
 
