@@ -16,10 +16,8 @@ from voltcast.llm.common import read_documents, text_digest
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
-#: A line is furniture if at least this many distinct texts of its host hold it ...
+#: A line is furniture if at least this many distinct texts of its host hold it, however large the host.
 LINE_DOCUMENTS = 20
-#: ... and at least this share of the host's distinct texts.
-LINE_SHARE = 0.02
 #: A document is rejected if furniture makes up more than this share of its words' characters.
 REMOVED_SHARE = 0.6
 
@@ -93,17 +91,15 @@ def _host() -> Column:
     return F.coalesce(F.col("source"), F.lit("")).alias("host")
 
 
-def removed_shares(docs: DataFrame, documents: int = LINE_DOCUMENTS, share: float = LINE_SHARE) -> DataFrame:
+def removed_shares(docs: DataFrame, documents: int = LINE_DOCUMENTS) -> DataFrame:
     """Host, text digest and ``removed``, the share of its characters that lies in furniture lines.
 
     Texts without such lines are left out. Copies of a text count once per host, so that copying a
     page doesn't turn its content into furniture.
     """
     lines = _lines(docs)
-    texts = docs.select(_host(), text_digest("text").alias("digest")).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
     frequent = (
         lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("held_by")).where(F.col("held_by") >= documents)
-        .join(texts, "host").where(F.col("held_by") >= share * F.col("texts"))
         .select("host", "line", F.lit(True).alias("furniture"))
     )
     return (
