@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("meter_readings", "coldstart_readings", "series_meta", "forecast_requests")
+TABLES = ("meter_readings", "coldstart_readings", "series_meta", "forecast_requests", "horizon_readings")
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:

@@ -65,13 +65,13 @@ def backtest_split(train_clean: DataFrame, meta: DataFrame, history_days: int =
 def backtest_scored(
     train_clean: DataFrame, meta: DataFrame, variant: str = "floor", history_days: int = 7, horizon_days: int = 7
 ) -> DataFrame:
-    """Scored hours: ``series_id, surface, timestamp2, forecast, actual, m, term``."""
+    """Scored hours: ``series_id, surface, timestamp2, tier, forecast, actual, m, term``."""
     history, horizon = backtest_split(train_clean, meta, history_days, horizon_days)
     profiles = Profiles.from_history(history, broadcast_size_classes=size_classes_are_few(meta))
     fc = hourly_forecast(horizon, profiles, variant, carry=("surface", "actual"))
     m = F.avg("actual").over(Window.partitionBy("series_id"))
     scored = fc.select(
-        "series_id", "surface", "timestamp2", F.col("consumption").alias("forecast"), "actual"
+        "series_id", "surface", "timestamp2", "tier", F.col("consumption").alias("forecast"), "actual"
     ).withColumn("m", m)
     return scored.withColumn("term", safe_ratio(F.abs(F.col("forecast") - F.col("actual")), "m"))
 
@@ -152,10 +152,12 @@ z AS (
     ON z.surface IS NOT DISTINCT FROM sf.surface AND z.offday = sf.offday
 ), f AS (
   SELECT series_id, surface, actual,
-    coalesce(mean_consum_wh, mean_consum_offh, {tier3}, mean_consum_sf) AS forecast
+    coalesce(mean_consum_wh, mean_consum_offh, {tier3}, mean_consum_sf) AS forecast,
+    CASE WHEN mean_consum_wh IS NOT NULL THEN 1 WHEN mean_consum_offh IS NOT NULL THEN 2
+      WHEN {tier3} IS NOT NULL THEN 3 WHEN mean_consum_sf IS NOT NULL THEN 4 END AS tier
   FROM l
 )
-SELECT series_id, surface, forecast, actual, avg(actual) OVER (PARTITION BY series_id) AS m FROM f
+SELECT series_id, surface, tier, forecast, actual, avg(actual) OVER (PARTITION BY series_id) AS m FROM f
 ) s
 """
 

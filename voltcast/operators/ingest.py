@@ -21,6 +21,7 @@ from voltcast.sources.schemas import (
     CLEAN_READINGS_COLUMNS,
     DAYOFF_COLUMNS,
     HISTORY,
+    OUTCOME,
     RAW_DAYOFF_COLUMNS,
     TRAIN,
 )
@@ -34,13 +35,15 @@ REQUEST_BODY_COLUMNS = ("series_id", "timestamp", "temperature", "consumption",
 WINDOW_HOURS = {"hourly": 1, "daily": 24, "weekly": 168}
 
 
-def tag_readings(train: DataFrame | None, history: DataFrame | None) -> DataFrame:
-    """Stack the two reading tables with a ``source`` column ('train' / 'history')."""
+def tag_readings(train: DataFrame | None, history: DataFrame | None, outcome: DataFrame | None = None) -> DataFrame:
+    """Stack the reading tables with a ``source`` column ('train' / 'history' / 'outcome')."""
     parts = []
     if train is not None:
         parts.append(train.withColumn("source", F.lit(TRAIN)))
     if history is not None:
         parts.append(history.withColumn("source", F.lit(HISTORY)))
+    if outcome is not None:
+        parts.append(outcome.withColumn("source", F.lit(OUTCOME)))
     if not parts:
         raise ValueError("at least one reading table is needed")
     out = parts[0]

@@ -11,9 +11,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltcast.operators import enrich, ingest
+from voltcast.operators import enrich, ingest, plausible
 from voltcast.operators.forecast import Profiles, hourly_forecast, size_classes_are_few
-from voltcast.sources.tables import RawTables
+from voltcast.sources.tables import HORIZON_READINGS, RawTables, read_table
 
 
 class Workspace:
@@ -40,6 +40,33 @@ class Workspace:
     def history_clean(self) -> DataFrame:
         return ingest.clean_readings(None, self.raw.coldstart_readings)
 
+    @cached_property
+    def horizon_readings(self) -> DataFrame:
+        """Raw readings metered after the forecasts were due; only jobs that score forecasts read them."""
+        return read_table(self.spark, self.folder, HORIZON_READINGS)
+
+    @cached_property
+    def outcome_clean(self) -> DataFrame:
+        return ingest.latest_readings(ingest.tag_readings(None, None, self.horizon_readings))
+
+    # -- without meter resets and stuck registers ----------------------------------------------
+    @cached_property
+    def plausible(self) -> DataFrame:
+        """Cleaned readings of both tables without implausible ones."""
+        return plausible.plausible_readings(self.clean)
+
+    @cached_property
+    def train_plausible(self) -> DataFrame:
+        return plausible.plausible_readings(self.train_clean)
+
+    @cached_property
+    def history_plausible(self) -> DataFrame:
+        return plausible.plausible_readings(self.history_clean)
+
+    @cached_property
+    def outcome_plausible(self) -> DataFrame:
+        return plausible.plausible_readings(self.outcome_clean)
+
     @cached_property
     def meta(self) -> DataFrame:
         return ingest.parse_meta(self.raw.series_meta)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from voltcast.operators import forecast as FC
 from voltcast.operators import ingest as I
+from voltcast.operators import plausible as PL
 from voltcast.plans.context import Workspace
 from voltcast.sources.delimited import write_delimited
 
@@ -24,6 +25,18 @@ def ingest_readings(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
     return I.readings_ingest_counts(ws.tagged)
 
 
+def quarantine_readings(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write the cleaned readings of all three tables, implausible ones apart, and return those.
+
+    Both parts lie in ``readings``, split by the folders ``implausible=true`` and ``=false``.
+    """
+    ws = Workspace(spark, folder)
+    clean = I.latest_readings(I.tag_readings(ws.raw.meter_readings, ws.raw.coldstart_readings, ws.horizon_readings))
+    judged = PL.judged_readings(clean).withColumn("implausible", F.col("reason").isNotNull())
+    judged.write.mode("overwrite").partitionBy("implausible").parquet(f"{out_dir}/readings")
+    return spark.read.schema(judged.schema).parquet(f"{out_dir}/readings").filter("implausible")
+
+
 def ingest_meta(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Write the parsed meta table and return the flag texts that parsed to null."""
     ws = Workspace(spark, folder)

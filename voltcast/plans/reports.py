@@ -13,9 +13,13 @@ from voltcast.operators import backtest as B
 from voltcast.operators import diagnostics as D
 from voltcast.operators import enrich as E
 from voltcast.operators import forecast as FC
+from voltcast.operators import hourly as H
 from voltcast.operators import ingest as I
+from voltcast.operators import intervals as IV
+from voltcast.operators import plausible as PL
 from voltcast.operators import profiles as P
 from voltcast.operators import quality as Q
+from voltcast.operators import sites as S
 from voltcast.plans.context import Workspace
 
 # ---- ingest --------------------------------------------------------------------------------
@@ -297,4 +301,38 @@ def unparsed_flag_texts(spark: SparkSession, folder: str) -> DataFrame:
     return I.unparsed_flag_texts(Workspace(spark, folder).raw.series_meta)
 
 
+# ---- plausible readings and what they tell -----------------------------------------------------
+
+
+def implausible_readings(spark: SparkSession, folder: str, factor: float = PL.SPIKE_FACTOR) -> DataFrame:
+    """Meter resets and stuck-register readings of all three reading tables."""
+    ws = Workspace(spark, folder)
+    tagged = I.tag_readings(ws.raw.meter_readings, ws.raw.coldstart_readings, ws.horizon_readings)
+    return PL.implausible_readings(I.latest_readings(tagged), factor)
+
+
+def clean_hourly_series(spark: SparkSession, folder: str, max_gap: int = H.MAX_GAP) -> DataFrame:
+    """A row for every hour of every series, short gaps filled."""
+    return H.complete_hours(Q.hourly_rollup(Workspace(spark, folder).plausible), max_gap)
+
+
+def observed_dayoffs(spark: SparkSession, folder: str, share: float = S.CLOSED_SHARE) -> DataFrame:
+    """The weekdays on which each site's readings show it closed, beside what its meta declares."""
+    ws = Workspace(spark, folder)
+    return S.observed_dayoffs(ws.plausible, ws.meta, share)
+
+
+def dayoff_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each size class uses on working days than on days off, per hour."""
+    ws = Workspace(spark, folder)
+    return S.dayoff_factors(ws.train_plausible, ws.meta)
+
+
+def forecast_intervals(spark: SparkSession, folder: str, history_days: int = 2, horizon_days: int = 7) -> DataFrame:
+    """The hourly floor forecast with a range from backtest errors at the same tier."""
+    ws = Workspace(spark, folder)
+    scored = B.backtest_scored(ws.train_clean, ws.meta, "floor", history_days, horizon_days)
+    return IV.forecast_intervals(ws.hourly("floor"), scored)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "Workspace"}]

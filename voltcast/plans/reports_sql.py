@@ -10,9 +10,13 @@ from voltcast.operators import backtest as B
 from voltcast.operators import diagnostics as D
 from voltcast.operators import enrich as E
 from voltcast.operators import forecast as FC
+from voltcast.operators import hourly as H
 from voltcast.operators import ingest as I
+from voltcast.operators import intervals as IV
+from voltcast.operators import plausible as PL
 from voltcast.operators import profiles as P
 from voltcast.operators import quality as Q
+from voltcast.operators import sites as S
 
 COMMON_CTES_SQL = f"""
 WITH tagged AS ({I.TAGGED_READINGS_SQL}),
@@ -29,6 +33,20 @@ def _q(body: str) -> str:
     return f"{COMMON_CTES_SQL}\n{body}"
 
 
+# Cleaned readings without implausible ones, plain and enriched.
+SOUND_CTES_SQL = f"""{COMMON_CTES_SQL},
+plausible AS MATERIALIZED (SELECT * EXCLUDE (typical, reason) FROM ({PL.JUDGED_READINGS_SQL.format(clean="FROM clean")}) j WHERE reason IS NULL),
+sound AS MATERIALIZED ({E.ENRICHED_READINGS_SQL.replace("FROM clean c", "FROM plausible c")})
+"""
+
+ALL_CLEAN_SQL = f"""
+SELECT source, row_id, series_id, "timestamp", consumption, temperature, received_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY source, series_id, "timestamp" ORDER BY received_at DESC, row_id DESC) AS rn
+  FROM (FROM tagged UNION ALL BY NAME SELECT 'outcome' AS source, * FROM horizon_readings) t
+) r WHERE rn = 1
+"""
+
 REPORTS_SQL: dict[str, str] = {
     "readings_ingest": _q("SELECT * FROM clean"),
     "meta_ingest": _q("SELECT * FROM meta"),
@@ -88,4 +106,22 @@ REPORTS_SQL: dict[str, str] = {
     "meta_flag_values": I.META_FLAG_VALUES_SQL,
     "series_presence": Q.SERIES_PRESENCE_SQL,
     "request_coverage": _q(Q.REQUEST_COVERAGE_SQL),
+    "implausible_readings": _q(
+        'SELECT source, series_id, "timestamp", consumption, typical, reason '
+        f"FROM ({PL.JUDGED_READINGS_SQL.format(clean=ALL_CLEAN_SQL)}) j WHERE reason IS NOT NULL"
+    ),
+    "clean_hourly_series": (
+        f"{SOUND_CTES_SQL}, rollup AS MATERIALIZED ({Q.HOURLY_ROLLUP_SQL.replace('FROM clean', 'FROM plausible')}), "
+        f"spine AS MATERIALIZED ({H.SPINE_SQL}) {H.COMPLETE_HOURS_SQL}"
+    ),
+    "observed_dayoffs": f"{SOUND_CTES_SQL} SELECT * FROM ({S.OBSERVED_DAYOFFS_SQL}) o",
+    "dayoff_factors": f"{SOUND_CTES_SQL} SELECT * FROM ({S.DAYOFF_FACTORS_SQL}) f",
+    "forecast_intervals": _q(
+        "SELECT * FROM ("
+        + IV.FORECAST_INTERVALS_SQL.format(
+            hourly=FC.hourly_forecast_sql("floor"),
+            scored=B.BACKTEST_SCORED_SQL_TEMPLATE.format(history_days=2, horizon_days=7, tier3=FC.TIER3_SQL["floor"]),
+        )
+        + ") i"
+    ),
 }

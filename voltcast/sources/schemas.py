@@ -58,6 +58,8 @@ CLEAN_READINGS_COLUMNS = (
     "received_at",
 )
 
-# Source tags of the two reading tables.
+# Source tags of the reading tables: long training history, short history, and what was metered
+# after the forecast was due.
 TRAIN = "train"
 HISTORY = "history"
+OUTCOME = "outcome"

@@ -16,12 +16,14 @@ METER_READINGS = "meter_readings"
 COLDSTART_READINGS = "coldstart_readings"
 SERIES_META = "series_meta"
 FORECAST_REQUESTS = "forecast_requests"
+HORIZON_READINGS = "horizon_readings"
 
 _SCHEMAS = {
     METER_READINGS: READINGS_SCHEMA,
     COLDSTART_READINGS: READINGS_SCHEMA,
     SERIES_META: META_SCHEMA,
     FORECAST_REQUESTS: REQUESTS_SCHEMA,
+    HORIZON_READINGS: READINGS_SCHEMA,
 }
 
 
