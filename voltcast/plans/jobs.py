@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from voltcast.operators import forecast as FC
 from voltcast.operators import ingest as I
 from voltcast.operators import plausible as PL
+from voltcast.plans import modeling as M
 from voltcast.plans.context import Workspace
-from voltcast.sources.delimited import write_delimited
+from voltcast.sources.delimited import scored_name, write_delimited
 
 
 def ingest_readings(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -55,14 +56,40 @@ def ingest_requests(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
     return spark.read.parquet(f"{out_dir}/requests").filter(~F.col("valid"))
 
 
+def write_submission(requests: DataFrame, result: DataFrame, out_path: str, quarantine: str | None, single_file: bool) -> str:
+    """Write a submission as delimited text in request order, and requests with an unknown window to ``quarantine``."""
+    if quarantine is not None:
+        requests.filter(~F.col("valid")).drop("valid", "hours").write.mode("overwrite").parquet(quarantine)
+    return write_delimited(result.orderBy("pred_id"), out_path, single_file=single_file)
+
+
+def tree_submission(spark: SparkSession, folder: str, out_dir: str, single_file: bool = False) -> DataFrame:
+    """Fit the tree model and write its forecasts and what they rest on under ``out_dir``.
+
+    The forecasts are named after the validation error, so that submissions sort by quality;
+    ``importance`` holds the share of each feature and ``quarantine`` the requests with an unknown
+    window. Returns ``best_round, validation_mae, path``.
+    """
+    fit = M.submission_model(spark, folder).fit
+    M.feature_importance(spark, folder).write.mode("overwrite").parquet(f"{out_dir}/importance")
+    path = f"{out_dir}/{scored_name('trees_', fit.best_score)}"
+    write_submission(Workspace(spark, folder).requests, M.gbt_forecast_submission(spark, folder), path, f"{out_dir}/quarantine", single_file)
+    return spark.createDataFrame([(fit.best_round, fit.best_score, path)], "best_round int, validation_mae double, path string")
+
+
 def forecast_submission(
-    spark: SparkSession, folder: str, out_path: str, variant: str = "scaled", single_file: bool = False
+    spark: SparkSession,
+    folder: str,
+    out_path: str,
+    variant: str = "scaled",
+    single_file: bool = False,
+    quarantine: str | None = None,
 ) -> str:
     """Forecast every request with a profile variant and write the submission as delimited text.
+    Requests with an unknown window have no forecast; they are also written to ``quarantine`` if given.
 
     The rows are range-sorted by ``pred_id`` and written in parallel, so the part files read in
     name order give the submission in request order. ``single_file=True`` writes one file through
     one task, for small request sets only."""
     ws = Workspace(spark, folder)
-    result = FC.submission(ws.requests, ws.hourly(variant)).orderBy("pred_id")
-    return write_delimited(result, out_path, single_file=single_file)
+    return write_submission(ws.requests, FC.submission(ws.requests, ws.hourly(variant)), out_path, quarantine, single_file)

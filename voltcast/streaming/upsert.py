@@ -36,6 +36,12 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "voltcast", *parts, uuid.uuid4().hex])
 
 
+def lasting_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder under the session's ``spark.checkpoint.dir`` that is the same in every run, for work
+    that is resumed after a stop."""
+    return "/".join([*shared_dir(spark, *parts).split("/")[:-1]])
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
