@@ -14,6 +14,7 @@ from voltcast.operators import forecast as FC
 from voltcast.operators import ingest as I
 from voltcast.operators import plausible as PL
 from voltcast.plans import modeling as M
+from voltcast.plans import reports as R
 from voltcast.plans.context import Workspace
 from voltcast.sources.delimited import scored_name, write_delimited
 
@@ -85,11 +86,13 @@ def forecast_submission(
     single_file: bool = False,
     quarantine: str | None = None,
 ) -> str:
-    """Forecast every request with a profile variant and write the submission as delimited text.
-    Requests with an unknown window have no forecast; they are also written to ``quarantine`` if given.
+    """Forecast every request with a profile variant, or from like sites (``variant="analog"``), and
+    write the submission as delimited text. Requests with an unknown window have no forecast; they
+    are also written to ``quarantine`` if given.
 
     The rows are range-sorted by ``pred_id`` and written in parallel, so the part files read in
     name order give the submission in request order. ``single_file=True`` writes one file through
     one task, for small request sets only."""
     ws = Workspace(spark, folder)
-    return write_submission(ws.requests, FC.submission(ws.requests, ws.hourly(variant)), out_path, quarantine, single_file)
+    result = R.analog_forecast_submission(spark, folder) if variant == "analog" else FC.submission(ws.requests, ws.hourly(variant))
+    return write_submission(ws.requests, result, out_path, quarantine, single_file)

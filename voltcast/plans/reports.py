@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltcast.operators import analogs as A
 from voltcast.operators import backtest as B
 from voltcast.operators import diagnostics as D
 from voltcast.operators import enrich as E
@@ -335,4 +336,11 @@ def forecast_intervals(spark: SparkSession, folder: str, history_days: int = 2,
     return IV.forecast_intervals(ws.hourly("floor"), scored)
 
 
+def analog_forecast_submission(spark: SparkSession, folder: str, k: int = A.NEIGHBOURS) -> DataFrame:
+    """Request totals forecast from the training sites shaped most like each new site."""
+    ws = Workspace(spark, folder)
+    levels = A.analog_levels(A.site_profiles(ws.plausible, ws.meta), k)
+    return FC.submission(ws.requests, A.analog_forecast(ws.hourly("floor"), levels))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "Workspace"}]

@@ -6,6 +6,7 @@ the test-suite can compare the two on the same tables.
 
 from __future__ import annotations
 
+from voltcast.operators import analogs as A
 from voltcast.operators import backtest as B
 from voltcast.operators import diagnostics as D
 from voltcast.operators import enrich as E
@@ -47,6 +48,8 @@ FROM (
 ) r WHERE rn = 1
 """
 
+ANALOG_SUBMISSION_SQL = FC.submission_sql(A.ANALOG_HOURLY_SQL.format(hourly=FC.hourly_forecast_sql("floor")))
+
 REPORTS_SQL: dict[str, str] = {
     "readings_ingest": _q("SELECT * FROM clean"),
     "meta_ingest": _q("SELECT * FROM meta"),
@@ -116,6 +119,7 @@ REPORTS_SQL: dict[str, str] = {
     ),
     "observed_dayoffs": f"{SOUND_CTES_SQL} SELECT * FROM ({S.OBSERVED_DAYOFFS_SQL}) o",
     "dayoff_factors": f"{SOUND_CTES_SQL} SELECT * FROM ({S.DAYOFF_FACTORS_SQL}) f",
+    "analog_forecast_submission": f"{SOUND_CTES_SQL} {ANALOG_SUBMISSION_SQL}",
     "forecast_intervals": _q(
         "SELECT * FROM ("
         + IV.FORECAST_INTERVALS_SQL.format(

@@ -114,7 +114,7 @@ def state_means(state: DataFrame) -> DataFrame:
     )
 
 
-def _versions_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def versions_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     rows = read_if_exists(spark, path)
     if rows is None:
         return None
@@ -155,7 +155,7 @@ def previous_state(spark: SparkSession, state_path: str, batch_id: int) -> tuple
     return state, SLOTS[1 - base]
 
 
-def _write_state(spark: SparkSession, state: DataFrame, state_path: str, slot: int, batch_id: int) -> DataFrame:
+def write_state(spark: SparkSession, state: DataFrame, state_path: str, slot: int, batch_id: int) -> DataFrame:
     """Replace the slot's content by ``state`` as the version of ``batch_id`` and read it back."""
     versioned = state.withColumn(BATCH, F.lit(int(batch_id)))
     (
@@ -173,12 +173,12 @@ def apply_profile_batch(
 ) -> None:
     """Merge one micro-batch of tagged readings into the cleaned table and the profile state,
     then rewrite the profile table. Replaying a batch leaves every table as it was."""
-    earlier = _versions_before(spark, table, batch_id)
+    earlier = versions_before(spark, table, batch_id)
     append_batch(batch, table, batch_id)
     batch_latest = spark.read.parquet(f"{table}/{BATCH}={int(batch_id)}")
     delta = batch_delta(earlier.drop(BATCH) if earlier is not None else None, batch_latest)
     previous, slot = previous_state(spark, state_path, batch_id)
-    written = _write_state(spark, apply_delta(previous, delta), state_path, slot, batch_id)
+    written = write_state(spark, apply_delta(previous, delta), state_path, slot, batch_id)
     state_means(written).write.mode("overwrite").parquet(profile_path)
 
 
@@ -271,7 +271,7 @@ def apply_cube_batch(
 ) -> DataFrame:
     """Merge one batch of tagged readings into the cleaned table and the cube state; returns the
     new state in profile-cube layout. Replaying a batch recomputes the same state."""
-    earlier = _versions_before(spark, table, batch_id)
+    earlier = versions_before(spark, table, batch_id)
     append_batch(batch, table, batch_id)
     batch_latest = spark.read.parquet(f"{table}/{BATCH}={int(batch_id)}")
     table_rows = spark.read.parquet(table).filter(F.col(BATCH) <= F.lit(int(batch_id)))
@@ -279,4 +279,4 @@ def apply_cube_batch(
     state = cube_step(
         earlier.drop(BATCH) if earlier is not None else None, batch_latest, meta, previous, table_rows.drop(BATCH)
     )
-    return cube_view(_write_state(spark, state, state_path, slot, batch_id))
+    return cube_view(write_state(spark, state, state_path, slot, batch_id))

@@ -65,7 +65,7 @@ def reading_stream(spark: SparkSession, feed: FileFeed, source: str, max_files_p
     return rows.withColumn("source", F.lit(source))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, name: str | None = None):
+def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, name: str | None = None):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -97,7 +97,7 @@ def ingest_readings_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, paths.table, batch_id)
 
-    return _run(stream, merge, paths.checkpoint, available_now, "ingest_readings")
+    return run_stream(stream, merge, paths.checkpoint, available_now, "ingest_readings")
 
 
 def profile_stream(
@@ -121,7 +121,7 @@ def profile_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         apply_profile_batch(batch.sparkSession, batch, batch_id, paths.table, paths.state, paths.profile)
 
-    return _run(stream, merge, paths.checkpoint, available_now, "profile_weekday_hour")
+    return run_stream(stream, merge, paths.checkpoint, available_now, "profile_weekday_hour")
 
 
 # ---- jobs over a folder of input tables ------------------------------------------------------
