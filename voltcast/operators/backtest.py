@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from voltcast.functions import calendar as cal
 from voltcast.functions.aggregates import safe_ratio, strict_avg
 from voltcast.operators.enrich import enrich_readings
+from voltcast.operators.ingest import latest_readings
 from voltcast.operators.forecast import (
     TIER3_SQL,
     VARIANTS,
@@ -31,21 +32,22 @@ from voltcast.operators.forecast import (
 )
 
 
-def backtest_split(train_clean: DataFrame, meta: DataFrame, history_days: int = 7, horizon_days: int = 7):
-    """Return ``(stand_in_history, stand_in_horizon)`` built from cleaned training readings.
+def backtest_split(train: DataFrame, meta: DataFrame, history_days: int = 7, horizon_days: int = 7):
+    """Return ``(stand_in_history, stand_in_horizon)`` built from tagged, uncleaned training readings.
 
-    The horizon carries ``actual`` (the reading) and has the columns of an expanded request.
+    Copies and corrections repeat an instant, so the cut-off is known before they are removed, and
+    only the days around it are cleaned and joined. The horizon carries ``actual`` (the reading) and
+    has the columns of an expanded request.
     """
-    on_hour = train_clean.filter(cal.is_on_hour("timestamp"))
+    on_hour = train.filter(cal.is_on_hour("timestamp"))
     cutoffs = on_hour.groupBy("series_id").agg(
         F.date_add(F.to_date(F.min("timestamp")), history_days).cast("timestamp_ntz").alias("_cutoff")
     )
-    enriched = enrich_readings(on_hour, meta).join(cutoffs, "series_id", "inner")
-    history = enriched.filter(F.col("timestamp") < F.col("_cutoff"))
     end = F.timestamp_add("DAY", F.lit(horizon_days), F.col("_cutoff"))
-    horizon = enriched.filter(
-        (F.col("timestamp") >= F.col("_cutoff")) & (F.col("timestamp") < end) & F.col("consumption").isNotNull()
-    ).select(
+    around = latest_readings(on_hour.join(cutoffs, "series_id").filter(F.col("timestamp") < end))
+    enriched = enrich_readings(around, meta, carry=("_cutoff",))
+    history = enriched.filter(F.col("timestamp") < F.col("_cutoff"))
+    horizon = enriched.filter((F.col("timestamp") >= F.col("_cutoff")) & F.col("consumption").isNotNull()).select(
         F.lit(None).cast("long").alias("pred_id"),
         "series_id",
         F.lit("hourly").alias("prediction_window"),
@@ -63,10 +65,10 @@ def backtest_split(train_clean: DataFrame, meta: DataFrame, history_days: int =
 
 
 def backtest_scored(
-    train_clean: DataFrame, meta: DataFrame, variant: str = "floor", history_days: int = 7, horizon_days: int = 7
+    train: DataFrame, meta: DataFrame, variant: str = "floor", history_days: int = 7, horizon_days: int = 7
 ) -> DataFrame:
     """Scored hours: ``series_id, surface, timestamp2, tier, forecast, actual, m, term``."""
-    history, horizon = backtest_split(train_clean, meta, history_days, horizon_days)
+    history, horizon = backtest_split(train, meta, history_days, horizon_days)
     profiles = Profiles.from_history(history, broadcast_size_classes=size_classes_are_few(meta))
     fc = hourly_forecast(horizon, profiles, variant, carry=("surface", "actual"))
     m = F.avg("actual").over(Window.partitionBy("series_id"))
@@ -84,14 +86,14 @@ def backtest_nmae(scored: DataFrame, variant: str) -> DataFrame:
 
 
 def backtest_variants(
-    train_clean: DataFrame, meta: DataFrame, history_days: int = 7, horizon_days: int = 7
+    train: DataFrame, meta: DataFrame, history_days: int = 7, horizon_days: int = 7
 ) -> DataFrame:
     """``variant, scored_rows, nmae`` of all three profile variants on the same stand-in split.
 
     The split, the profile cube and the lookups are shared: each variant is only a different
     projection of the same looked-up hours, and one aggregation scores all three.
     """
-    history, horizon = backtest_split(train_clean, meta, history_days, horizon_days)
+    history, horizon = backtest_split(train, meta, history_days, horizon_days)
     profiles = Profiles.from_history(history, broadcast_size_classes=size_classes_are_few(meta))
     fc = hourly_variants(horizon, profiles, carry=("actual",))
     m = F.avg("actual").over(Window.partitionBy("series_id"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from voltcast.functions.aggregates import safe_ratio, strict_avg
 from voltcast.functions.histogram import equal_width_histogram
+from voltcast.operators.ingest import latest_readings
 from voltcast.operators.profiles import daily_totals_mean
 from voltcast.sources.schemas import DAYOFF_COLUMNS
 
@@ -26,10 +27,10 @@ def history_count(history_clean: DataFrame) -> DataFrame:
     return history_clean.groupBy("series_id").agg(F.count(F.lit(1)).alias("data_count"))
 
 
-def horizon_count(horizon: DataFrame) -> DataFrame:
-    """``series_id, to_pred, pred_type``: hours to predict and the alphabetically first window."""
-    return horizon.groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("to_pred"), F.min("prediction_window").alias("pred_type")
+def horizon_count(requests: DataFrame) -> DataFrame:
+    """``series_id, to_pred, pred_type``: hours that valid requests cover and the alphabetically first window."""
+    return requests.filter("valid").groupBy("series_id").agg(
+        F.sum("hours").alias("to_pred"), F.min("prediction_window").alias("pred_type")
     )
 
 
@@ -51,14 +52,15 @@ def ratio_histogram(ratios: DataFrame, bins: int = 100) -> DataFrame:
     return equal_width_histogram(rows, "ratio", bins, ["pred_type"])
 
 
-def segment_daily_mean(train_clean: DataFrame, meta: DataFrame, surface: str = "xx-large") -> DataFrame:
+def segment_daily_mean(train: DataFrame, meta: DataFrame, surface: str = "xx-large") -> DataFrame:
     """Average daily consumption of every training series of one size class, with its meta.
 
-    Readings are reduced to one row per series before they meet ``meta``, so a meter with very many
-    readings doesn't gather them in one task of the join.
+    ``train`` are tagged, uncleaned readings: those of other size classes are dropped before any of
+    them is cleaned or summed.
     """
-    means = daily_totals_mean(train_clean.withColumn("day", F.dayofmonth("timestamp")), "avg_wk_consum")
     sites = meta.filter(F.col("surface") == surface)
+    own = latest_readings(train.join(sites.select("series_id"), "series_id", "left_semi"))
+    means = daily_totals_mean(own.withColumn("day", F.dayofmonth("timestamp")), "avg_wk_consum")
     return means.join(sites.select("series_id", "surface", "base_temperature", *DAYOFF_COLUMNS), "series_id")
 
 

@@ -19,14 +19,21 @@ def _meta_columns(meta: DataFrame, columns: list[str]) -> DataFrame:
     return meta.select("series_id", *columns)
 
 
-def enrich_readings(clean: DataFrame, meta: DataFrame) -> DataFrame:
+def with_calendar(clean: DataFrame) -> DataFrame:
+    """Cleaned readings with the calendar parts that need no site attributes."""
+    parts = {**cal.calendar_columns("timestamp"), "is_holiday": cal.holiday_flag("timestamp")}
+    return clean.select("series_id", "consumption", *[c.alias(name) for name, c in parts.items()])
+
+
+def enrich_readings(clean: DataFrame, meta: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned readings with meta attributes, calendar parts, ``offday`` and ``is_holiday``.
 
     ``meta`` is the parsed meta table. Columns: ``source, series_id, timestamp, consumption,
-    temperature, surface, base_temperature, weekday, hour, month, day, week, offday, is_holiday``.
+    temperature, surface, base_temperature, weekday, hour, month, day, week, offday, is_holiday``,
+    then the columns of ``clean`` named in ``carry``.
     """
     m = _meta_columns(meta, ["surface", "base_temperature", *DAYOFF_COLUMNS])
-    joined = clean.select("source", "series_id", "timestamp", "consumption", "temperature").join(
+    joined = clean.select("source", "series_id", "timestamp", "consumption", "temperature", *carry).join(
         m, "series_id", "left"
     )
     wd = cal.weekday("timestamp")
@@ -45,6 +52,7 @@ def enrich_readings(clean: DataFrame, meta: DataFrame) -> DataFrame:
         cal.week_number("timestamp").alias("week"),
         cal.offday_flag(wd, DAYOFF_COLUMNS).alias("offday"),
         cal.holiday_flag("timestamp").alias("is_holiday"),
+        *carry,
     )
 
 

@@ -75,21 +75,20 @@ def clean_readings(train: DataFrame | None, history: DataFrame | None) -> DataFr
     return latest_readings(tag_readings(train, history))
 
 
+def counted_versions(tagged: DataFrame) -> DataFrame:
+    """Distinct rows with ``copies``, how often each was sent, and ``_rank``, 1 for the one that the
+    cleaned table keeps. Copies are counted map-side, before any row is shuffled."""
+    distinct = tagged.groupBy(*CLEAN_READINGS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return distinct.withColumn("_rank", F.row_number().over(latest_arrival_rank()))
+
+
 def readings_ingest_counts(tagged: DataFrame) -> DataFrame:
     """Per source: input rows, resent rows (rows minus distinct rows) and superseded rows
     (distinct rows that the cleaned table does not keep)."""
-    distinct = tagged.dropDuplicates()
-    ranked = distinct.withColumn("_rank", F.row_number().over(latest_arrival_rank()))
-    per_distinct = ranked.groupBy("source").agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count(F.when(F.col("_rank") > 1, 1)).alias("superseded_rows"),
-    )
-    totals = tagged.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
-    return totals.join(per_distinct, "source", "left").select(
-        "source",
-        "rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("resent_rows"),
-        "superseded_rows",
+    return counted_versions(tagged).groupBy("source").agg(
+        F.sum("copies").alias("rows"),
+        F.sum(F.col("copies") - 1).alias("resent_rows"),
+        F.count_if(F.col("_rank") > 1).alias("superseded_rows"),
     )
 
 

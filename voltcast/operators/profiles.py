@@ -12,6 +12,8 @@ Means skip nulls and are null when every value is null, but the group still appe
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ from voltcast.functions.aggregates import mean_of_sums, strict_avg, strict_max,
 CUBE_KEYS = ("series_id", "surface", "weekday", "hour", "offday", "is_holiday")
 
 
-def profile_cube(history: DataFrame) -> DataFrame:
-    """Partial sums of enriched history rows per (series, surface, weekday, hour, offday, holiday)."""
-    return history.groupBy(*CUBE_KEYS).agg(
+def profile_cube(history: DataFrame, keys: Sequence[str] = CUBE_KEYS) -> DataFrame:
+    """Partial sums of enriched history rows, by default per (series, surface, weekday, hour, offday, holiday)."""
+    return history.groupBy(*keys).agg(
         F.sum("consumption").alias("total"),
         F.count("consumption").alias("values"),
         F.count(F.lit(1)).alias("rows"),

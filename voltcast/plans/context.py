@@ -32,6 +32,10 @@ class Workspace:
     def clean(self) -> DataFrame:
         return ingest.latest_readings(self.tagged)
 
+    @cached_property
+    def train_tagged(self) -> DataFrame:
+        return ingest.tag_readings(self.raw.meter_readings, None)
+
     @cached_property
     def train_clean(self) -> DataFrame:
         return ingest.clean_readings(self.raw.meter_readings, None)

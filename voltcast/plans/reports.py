@@ -63,12 +63,21 @@ def _cube(spark: SparkSession, folder: str) -> DataFrame:
     return P.profile_cube(Workspace(spark, folder).history)
 
 
+def _calendar_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The short history for profiles that need no site attributes."""
+    return E.with_calendar(Workspace(spark, folder).history_clean)
+
+
+def _calendar_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return P.profile_cube(_calendar_history(spark, folder), ("series_id", "weekday", "hour", "is_holiday"))
+
+
 def profile_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return P.profile_weekday_hour(_cube(spark, folder))
+    return P.profile_weekday_hour(_calendar_cube(spark, folder))
 
 
 def profile_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return P.profile_hour(_cube(spark, folder))
+    return P.profile_hour(_calendar_cube(spark, folder))
 
 
 def profile_offday_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +89,7 @@ def profile_surface(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_holiday(spark: SparkSession, folder: str) -> DataFrame:
-    return P.profile_holiday(_cube(spark, folder))
+    return P.profile_holiday(_calendar_cube(spark, folder))
 
 
 def workday_minimum(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,15 +101,15 @@ def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_weekday_mean(spark: SparkSession, folder: str) -> DataFrame:
-    return P.series_weekday_mean(Workspace(spark, folder).history)
+    return P.series_weekday_mean(_calendar_history(spark, folder))
 
 
 def series_daily_mean(spark: SparkSession, folder: str) -> DataFrame:
-    return P.series_daily_mean(Workspace(spark, folder).history)
+    return P.series_daily_mean(_calendar_history(spark, folder))
 
 
 def hour_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return P.hour_summary(Workspace(spark, folder).history)
+    return P.hour_summary(_calendar_history(spark, folder))
 
 
 # ---- forecasts -----------------------------------------------------------------------------
@@ -174,11 +183,11 @@ def history_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def horizon_count(spark: SparkSession, folder: str) -> DataFrame:
-    return D.horizon_count(Workspace(spark, folder).horizon)
+    return D.horizon_count(Workspace(spark, folder).requests)
 
 
 def _horizon_ratio(ws: Workspace) -> DataFrame:
-    return D.horizon_ratio(D.history_count(ws.history_clean), D.horizon_count(ws.horizon))
+    return D.horizon_ratio(D.history_count(ws.history_clean), D.horizon_count(ws.requests))
 
 
 def horizon_ratio(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +204,7 @@ def ratio_histogram(spark: SparkSession, folder: str, bins: int = 100) -> DataFr
 
 def segment_daily_mean(spark: SparkSession, folder: str, surface: str = "xx-large") -> DataFrame:
     ws = Workspace(spark, folder)
-    return D.segment_daily_mean(ws.train_clean, ws.meta, surface)
+    return D.segment_daily_mean(ws.train_tagged, ws.meta, surface)
 
 
 def daily_mean_histogram(spark: SparkSession, folder: str, surface: str = "xx-large", bins: int = 20) -> DataFrame:
@@ -222,7 +231,7 @@ def compare_forecasts(spark: SparkSession, folder: str, series_id: int | None =
         ws.history_clean,
         both.withColumn("consumption", F.col("floor")),
         both.withColumn("consumption", F.col("scaled")),
-        D.horizon_count(ws.horizon),
+        D.horizon_count(ws.requests),
         ws.meta,
         series_id,
     )
@@ -236,7 +245,7 @@ def profile_backtest_nmae(
 ) -> DataFrame:
     """NMAE of a profile variant on training series cut into stand-in history and horizon."""
     ws = Workspace(spark, folder)
-    scored = B.backtest_scored(ws.train_clean, ws.meta, variant, history_days, horizon_days)
+    scored = B.backtest_scored(ws.train_tagged, ws.meta, variant, history_days, horizon_days)
     return B.backtest_nmae(scored, variant)
 
 
@@ -245,14 +254,14 @@ def backtest_by_surface(
 ) -> DataFrame:
     """The profile backtest error per size class."""
     ws = Workspace(spark, folder)
-    scored = B.backtest_scored(ws.train_clean, ws.meta, variant, history_days, horizon_days)
+    scored = B.backtest_scored(ws.train_tagged, ws.meta, variant, history_days, horizon_days)
     return B.backtest_by_surface(scored, variant)
 
 
 def backtest_variants(spark: SparkSession, folder: str, history_days: int = 7, horizon_days: int = 7) -> DataFrame:
     """Backtest NMAE of the baseline, floor and scaled ladders side by side, to choose a variant."""
     ws = Workspace(spark, folder)
-    return B.backtest_variants(ws.train_clean, ws.meta, history_days, horizon_days)
+    return B.backtest_variants(ws.train_tagged, ws.meta, history_days, horizon_days)
 
 
 # ---- data quality --------------------------------------------------------------------------
@@ -268,7 +277,7 @@ def correction_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings_quality_summary(spark: SparkSession, folder: str, late_hours: int = 48) -> DataFrame:
     ws = Workspace(spark, folder)
-    return Q.readings_quality_summary(ws.tagged, ws.clean, late_hours)
+    return Q.readings_quality_summary(ws.tagged, late_hours)
 
 
 def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,7 +341,7 @@ def dayoff_factors(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_intervals(spark: SparkSession, folder: str, history_days: int = 2, horizon_days: int = 7) -> DataFrame:
     """The hourly floor forecast with a range from backtest errors at the same tier."""
     ws = Workspace(spark, folder)
-    scored = B.backtest_scored(ws.train_clean, ws.meta, "floor", history_days, horizon_days)
+    scored = B.backtest_scored(ws.train_tagged, ws.meta, "floor", history_days, horizon_days)
     return IV.forecast_intervals(ws.hourly("floor"), scored)
 
 
