@@ -26,7 +26,7 @@ requested hour of a size class into one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,51 +46,44 @@ DEFAULT_FACTOR = 1.2
 HOURLY_COLUMNS = ("pred_id", "series_id", "timestamp2", "offday", "is_holiday", "hour", "wh", "consumption", "tier")
 
 
-@dataclass(frozen=True)
 class Profiles:
     """The lookup tables of the fallback ladder, all derived from one profile cube.
 
     ``series`` holds the series-level values (weekday-hour, day-type-hour and hour means, the
-    working-day minimum) as one row of bounded maps per series; ``wh``, ``offh``, ``h`` and
-    ``low`` are the same values as plain tables.
+    working-day minimum) as one row of bounded maps per series, ``sf`` the size-class means and
+    ``holi`` the holiday means. Each is planned when first used.
     """
 
-    wh: DataFrame
-    offh: DataFrame
-    h: DataFrame
-    sf: DataFrame
-    low: DataFrame
-    holi: DataFrame
-    series: DataFrame
-    broadcast_size_classes: bool = False
-    cube: DataFrame | None = None
+    def __init__(self, cube: DataFrame, broadcast_size_classes: bool = False):
+        self.cube = cube
+        self.broadcast_size_classes = broadcast_size_classes
 
     @classmethod
-    def from_history(
-        cls, history: DataFrame, broadcast_size_classes: bool = False
-    ) -> "Profiles":
+    def from_history(cls, history: DataFrame, broadcast_size_classes: bool = False) -> "Profiles":
         """Build every profile from one cube of ``history``.
 
         The cube isn't cached: within a query Spark reuses its shuffle for all profiles, and a
-        cached cube would outlive changes of the input files. Set ``broadcast_size_classes`` only after :func:`size_classes_are_few` has confirmed the
-        size-class profile is small.
+        cached cube would outlive changes of the input files. Set ``broadcast_size_classes`` only
+        after :func:`size_classes_are_few` has confirmed the size-class profile is small.
         """
-        return cls.from_cube(P.profile_cube(history), broadcast_size_classes)
+        return cls(P.profile_cube(history), broadcast_size_classes)
 
     @classmethod
     def from_cube(cls, cube: DataFrame, broadcast_size_classes: bool = False) -> "Profiles":
         """Every profile from a profile cube (the layout of ``profiles.profile_cube``)."""
-        return cls(
-            wh=P.profile_weekday_hour(cube),
-            offh=P.profile_offday_hour(cube),
-            h=P.profile_hour(cube),
-            sf=P.profile_surface(cube),
-            low=P.workday_minimum(cube),
-            holi=P.profile_holiday(cube),
-            series=P.series_lookup(cube),
-            broadcast_size_classes=broadcast_size_classes,
-            cube=cube,
-        )
+        return cls(cube, broadcast_size_classes)
+
+    @cached_property
+    def series(self) -> DataFrame:
+        return P.series_lookup(self.cube)
+
+    @cached_property
+    def sf(self) -> DataFrame:
+        return P.profile_surface(self.cube)
+
+    @cached_property
+    def holi(self) -> DataFrame:
+        return P.profile_holiday(self.cube)
 
 
 # Largest number of distinct size classes for which the size-class profile (one row per size

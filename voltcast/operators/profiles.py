@@ -76,26 +76,26 @@ def series_lookup(cube: DataFrame) -> DataFrame:
 
     A requested hour then finds all four values with a single join on ``series_id``; the maps
     are bounded by the calendar, not by the length of the history.
+
+    The cube has at most 336 rows per series, so it is dealt by series once and everything after
+    that happens in place.
     """
-    def entries(kind: str, keys: list[str], slot, name: str) -> DataFrame:
-        return _mean(cube, ["series_id", *keys], name).select(
-            "series_id", F.lit(kind).alias("kind"), slot.alias("slot"), F.col(name).alias("value")
-        )
-
-    slots = (
-        entries("wh", ["weekday", "hour"], F.col("weekday") * 24 + F.col("hour"), "v")
-        .unionByName(entries("offh", ["offday", "hour"], F.col("offday") * 24 + F.col("hour"), "v"))
-        .unionByName(entries("h", ["hour"], F.col("hour"), "v"))
+    kinds = {"wh": F.col("weekday") * 24 + F.col("hour"), "offh": F.col("offday") * 24 + F.col("hour"), "h": F.col("hour")}
+    slots = F.inline(F.array(*[F.struct(F.lit(kind).alias("kind"), slot.alias("slot")) for kind, slot in kinds.items()]))
+    working = F.when(F.col("offday") == 0, F.col("lowest")).alias("low")
+    means = (
+        cube.repartition("series_id")
+        .select("series_id", "total", "values", working, slots)
+        .groupBy("series_id", "kind", "slot")
+        .agg(mean_of_sums("total", "values").alias("value"), F.min("low").alias("low"))
     )
 
     def as_map(kind: str):
-        pairs = F.collect_list(F.when(F.col("kind") == kind, F.struct("slot", "value")))
-        return F.map_from_entries(pairs)
+        return F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, F.struct("slot", "value"))))
 
-    maps = slots.groupBy("series_id").agg(
-        as_map("wh").alias("wh_by_slot"), as_map("offh").alias("offh_by_slot"), as_map("h").alias("h_by_hour")
+    return means.groupBy("series_id").agg(
+        as_map("wh").alias("wh_by_slot"), as_map("offh").alias("offh_by_slot"), as_map("h").alias("h_by_hour"), F.min("low").alias("min_consum")
     )
-    return maps.join(workday_minimum(cube), "series_id", "left")
 
 
 def segment_summary(history: DataFrame) -> DataFrame:
