@@ -162,3 +162,21 @@ def test_toxicity_of_held_out_documents(spark, root):
 
 def test_toxicity_of_odd_tables(spark, root):
     assert document_toxicity(spark, f"{root}/odd").count() == 1000
+
+
+def test_foreign_columns_come_back_unchanged(spark):
+    names = ["_id", "_hash", "_copies", "_source", "_place", "doc", "digest", "dropped", "toxic", "spans", "a.b"]
+    line = "This footer stands on every page of the site"
+    rows = [(i, f"{line}\n{' '.join(prose(i, 30))}", "ab"[i % 2], *[f"{n} {i}" for n in names]) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    stripped = drop_recurring_lines(docs)
+    assert stripped.columns == docs.columns
+    assert sorted(map(tuple, stripped.collect())) == [(i, text.split("\n")[1], *rest) for i, text, *rest in rows]
+    mixed = mix_sources(docs, epochs=3.0)
+    assert mixed.columns == docs.columns and set(map(tuple, mixed.collect())) <= set(rows)
+
+
+def test_footers_without_blanks_go_too(spark):
+    footer = "本页面内容仅供参考请勿转载或用于商业目的"
+    texts = [footer + "\n" + " ".join(prose(i)) for i in range(10)]
+    assert [r.text for r in sorted(drop_recurring_lines(frame(spark, texts)).collect())] == [" ".join(prose(i)) for i in range(10)]

@@ -66,23 +66,22 @@ def mix_sources(
     rates = repetition_rates(docs, weights, epochs, power)
     draws = F.greatest(F.ceil(F.col("rate") / MAX_MEAN), F.lit(1))
     rates = rates.select("_source", draws.cast("int").alias("_draws"), _distribution(F.col("rate") / draws).alias("_upto"))
-    key = [F.col("doc_id"), F.col("text")]
+    # The rows travel as one column, so that their names can't clash with those used here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("_hash"))
 
     def count(draw: Column) -> Column:
         uniform = F.shiftrightunsigned(F.xxhash64("_hash", draw), 11) * F.lit(2.0**-53)
         return F.aggregate("_upto", F.lit(0), lambda n, p: n + (p <= uniform).cast("int"))
 
     total = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, draw: n + count(draw))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
     copies = (
-        docs.withColumn("_hash", F.xxhash64(F.lit(seed), *key))
-        .join(small_or_shuffled(rates), F.col("source").eqNullSafe(F.col("_source")))
+        rows.join(small_or_shuffled(rates), F.col("doc.source").eqNullSafe(F.col("_source")))
         .withColumn("_copies", total)
         .where("_copies > 0")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*columns, F.xxhash64("_hash", "_copy").alias("_place"))
+        .select("doc", F.xxhash64("_hash", "_copy").alias("_place"))
     )
-    return copies.repartition("_place").sortWithinPartitions("_place").drop("_place")
+    return copies.repartition("_place").sortWithinPartitions("_place").select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
