@@ -51,11 +51,11 @@ def recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     """Per text, by ``digest``, the keys of its lines whose template recurs: ``dropped``."""
     # Lines are masked in the array, so that later steps read the result and don't repeat the work.
     each = F.array_distinct(F.transform(_lines(F.col("text")), _masked))
-    # The digest has its own step, else it would be worked out again for every line of the text. No
-    # text is without lines; the outer form spares a filter that would make the array once more.
+    # Digest and length have their own steps, else they would be worked out again for every line of the
+    # text. No text is without lines; the outer form spares a filter that would make the array once more.
     texts = docs.select(text_digest("text").alias("digest"), each.alias("lines"))
-    lines = texts.select("digest", F.char_length(F.array_join("lines", "")).alias("length"), F.explode_outer("lines").alias("line"))
-    lines = lines.select("digest", "length", F.char_length("line").alias("size"), _leaf(F.col("line")).alias("leaf"), F.xxhash64("line").alias("key"))
+    texts = texts.select("digest", F.char_length(F.array_join("lines", "")).alias("length"), "lines")
+    lines = texts.select("digest", "length", F.explode_outer("lines").alias("line")).select("digest", "length", F.char_length("line").alias("size"), _leaf(F.col("line")).alias("leaf"), F.xxhash64("line").alias("key"))
     lines = stored(lines.where("leaf is not null").distinct(), "lines")
     counts = lines.groupBy("leaf", "key").agg(F.count(F.lit(1)).alias("texts"))
     leaves = counts.groupBy("leaf").agg(F.sum("texts").alias("all")).where(F.col("all") >= documents).select("leaf")
