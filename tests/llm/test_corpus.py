@@ -104,9 +104,7 @@ def test_near_copies(spark):
     assert near_copies(frame(spark, texts).limit(0)).count() == 0
 
 
-def test_near_copies_among_pages_of_one_template(spark, monkeypatch):
-    # Few leaders make the buckets of these few pages large ones.
-    monkeypatch.setattr("voltcast.llm.near_copies.LEADERS", 2)
+def test_near_copies_among_pages_of_one_template(spark):
     template = prose(0, 200)
     # Pages are 0.78 alike; pages 2 i and 2 i + 1 share four more words, which makes it 0.81.
     pages = [" ".join(template + prose(1000 + i // 2, 4) + prose(2000 + i, 24)) for i in range(300)]

@@ -8,11 +8,10 @@ on a register with a probability equal to their weighted Jaccard similarity. Poi
 order of time and only as far as needed to fill the registers, so the cost per shingle is small.
 
 Documents that agree on a whole band of registers are candidates. Within such a bucket members are
-compared with chosen leaders, not with each other, by the true overlap of their multisets. Once few
-members lie outside a bucket's largest class, all of them lead: that covers every pair that could
-still join two classes, and the bucket is done. The others get new leaders until a round finds no
-more links. What is then left are many texts that share much and yet mostly too little, such as pages
-of one template; their pairs are found exactly, by the rarest shingles of each text.
+compared with a leader, not with each other, by the true overlap of their multisets. That settles
+copies, however many there are. Buckets that still hold several classes have texts that share much and
+yet mostly too little, such as pages of one template; their pairs are found exactly, by the rarest
+shingles of each text.
 """
 
 from __future__ import annotations
@@ -34,11 +33,10 @@ SIMILARITY = 0.8
 #: 24 bands of 6 registers: a pair at similarity 0.8 shares no band with a probability of 0.0007.
 BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
-#: Orders in which buckets choose their leaders in one round.
+#: Orders in which buckets choose their leader in one round.
 ORDERS = 8
-#: Leaders of a bucket at most, after a first round with one. A bucket with no more members than this
-#: outside its largest class is settled in one round.
-LEADERS = 64
+#: Rounds in which the members of a bucket are compared with one of them.
+LEADER_ROUNDS = 2
 #: Size classes of texts per factor 1 / SIMILARITY, the most by which similar texts differ in size.
 SIZES = 16
 #: Elements that are broadcast at most.
@@ -266,6 +264,13 @@ def _joined(classes: DataFrame, found: DataFrame) -> DataFrame:
     return stored(classes.join(joined, "component", "left").select("node", F.coalesce("up", "component").alias("component")), "classes")
 
 
+def _mixed(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of ``buckets`` with their ``component``, without buckets that lie in one class."""
+    within = buckets.join(classes, "node")
+    mixed = within.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return stored(within.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """One row per document: ``class_id``, ``class_size`` and ``kept``.
 
@@ -287,43 +292,24 @@ def near_copies(docs: DataFrame) -> DataFrame:
     shared = filled.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     buckets = stored(filled.join(shared, "bucket"), "buckets")
     classes = buckets.select("node", F.col("node").alias("component")).distinct()
-    tested, turn = None, 0
-    while True:
-        # A bucket that has come to lie in one class has no more to tell.
-        within = buckets.join(classes, "node")
-        parts = within.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-        mixed = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0")
-        mixed = mixed.select("bucket", F.col("main.component").alias("main"), (F.col("outside") > (LEADERS if turn else 1)).alias("open"))
-        within = stored(within.join(mixed, "bucket"), "mixed-buckets")
-        buckets = within.where("open").select("node", "size", "bucket")
-        # Several leader orders per round, so that members meet several others at a bounded cost.
+    tested = None
+    for turn in range(LEADER_ROUNDS):
+        buckets = _mixed(buckets, classes)
         order = F.xxhash64("node", F.pmod("bucket", F.lit(ORDERS)), F.lit(turn))
-        slot = F.pmod(F.xxhash64(order), F.lit(LEADERS if turn else 1))
-        leaders = within.where("open").groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct(order.alias("o"), "node", "component", "size")).alias("leader"))
-        # Of any two members in different classes, one is outside the largest class.
-        outside = within.where("not open and component <> main").select("bucket", F.struct("node", "component", "size").alias("leader"))
-        leaders = outside.union(leaders.select("bucket", F.struct("leader.node", "leader.component", "leader.size")))
+        leaders = buckets.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "node", "component", "size")).alias("leader"))
         # Texts whose lengths differ too much can't be similar.
         alike = F.least("size", "leader.size") >= SIMILARITY * F.greatest("size", "leader.size")
-        pairs = within.join(leaders, "bucket").where((F.col("component") != F.col("leader.component")) & alike).select(
+        pairs = buckets.join(leaders, "bucket").where((F.col("component") != F.col("leader.component")) & alike).select(
             F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")
         ).distinct()
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         tested = pairs if tested is None else tested.union(pairs)
-        found = stored(similar_pairs(pairs, sets), "similar")
-        if not found.isEmpty():
-            classes = _joined(classes, found)
-        elif turn:
-            break
-        if buckets.isEmpty():
-            break
-        turn += 1
-    if not buckets.isEmpty():
-        left = stored(buckets.select("node").distinct().join(classes, "node"), "open-members")
+        classes = _joined(classes, stored(similar_pairs(pairs, sets), "similar"))
+        buckets = buckets.select("node", "size", "bucket")
+    left = stored(_mixed(buckets, classes).select("node", "component").distinct(), "open-members")
+    if not left.isEmpty():
         pairs = stored(pairs_by_rare_shingles(left, sets).join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = stored(similar_pairs(pairs, sets), "similar")
-        if not found.isEmpty():
-            classes = _joined(classes, found)
+        classes = _joined(classes, stored(similar_pairs(pairs, sets), "similar"))
     classed = members.join(classes.where("node <> component"), "node", "left").select("doc_id", "digest", F.coalesce("component", "node").alias("component"))
     kept = classed.groupBy("component").agg(F.min(F.struct("doc_id", "digest")).alias("first"), F.count(F.lit(1)).alias("class_size"))
     return classed.join(kept, "component").select(
