@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, folder), ``docs`` being what the stage before it kept, and returns
-the documents it keeps; the last one returns the pieces of the packed sequences.
+the documents it keeps; the last one returns the pieces of the packed sequences. All columns come
+back as they were, whatever their names. Null texts count as empty, repeated rows stay or go together,
+and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ from voltcast.llm.toxicity import learn, read_labels, toxicity
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier chain doesn't call toxic."""
     chain = learn(read_documents(spark, folder), read_labels(spark, folder))
-    return toxicity(docs, chain).where(~F.col("toxic")).select(*docs.columns)
+    # Only the text keeps its name, so that other columns can't be taken for scores.
+    plain = docs.toDF(*[c if c == "text" else f"column{i}" for i, c in enumerate(docs.columns)])
+    return toxicity(plain, chain).where(~F.col("toxic")).select(*plain.columns).toDF(*docs.columns)
 
 
 def without_furniture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,9 +34,10 @@ def without_furniture(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near copies."""
-    dropped = near_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_digest("text") == F.col("_digest"))
-    return docs.join(small_or_shuffled(stored(dropped, "dropped-copies"), 1_000_000), same, "left_anti")
+    dropped = near_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("id"), "digest").distinct()
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), text_digest("text").alias("own"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("own") == F.col("digest"))
+    return rows.join(small_or_shuffled(stored(dropped, "dropped-copies"), 1_000_000), same, "left_anti").select("doc.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
