@@ -8,7 +8,6 @@ come from models that haven't seen the text, as they won't have at prediction ti
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -117,11 +116,17 @@ class Chain:
 
 def train(texts: Sequence[str | None], labels: np.ndarray, folds: int = FOLDS) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
     """``labels``: a row per text and a column per category, 0, 1 or nan where unknown."""
-    found = [sorted(words(t)) for t in texts]
-    counts = Counter(w for ws in found for w in ws)
-    vocabulary = {w: i for i, w in enumerate(sorted(w for w, n in counts.items() if n >= LEAST_TEXTS))}
-    rows = [[vocabulary[w] for w in ws if w in vocabulary] for ws in found]
-    sample = Sample(np.cumsum([0, *map(len, rows)]), np.array([c for r in rows for c in r], np.int64), len(vocabulary))
+    # Words are numbered as they come, so that the driver holds four bytes for each word of a text.
+    numbers: dict[str, int] = {}
+    found = [np.array([numbers.setdefault(w, len(numbers)) for w in words(t)], np.int32) for t in texts]
+    counts = np.bincount(np.concatenate([np.zeros(0, np.int32), *found]), minlength=len(numbers))
+    vocabulary = {w: i for i, w in enumerate(sorted(w for w, n in numbers.items() if counts[n] >= LEAST_TEXTS))}
+    place = np.full(len(numbers), -1, np.int64)
+    for word, i in vocabulary.items():
+        place[numbers[word]] = i
+    del numbers
+    rows = [np.sort(p[p >= 0]) for p in (place[f] for f in found)]
+    sample = Sample(np.cumsum([0, *map(len, rows)]), np.concatenate([np.zeros(0, np.int64), *rows]), len(vocabulary))
     fold = np.arange(len(texts)) % folds
     before, weights, others = np.zeros((len(texts), 0)), [], []
     for label in labels.T:
