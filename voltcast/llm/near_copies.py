@@ -42,7 +42,7 @@ SIZES = 16
 #: Elements that are broadcast at most.
 ELEMENTS = 1_000_000
 #: Bytes of text hashed at once.
-SLICE = 2_000_000
+SLICE = 500_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BITS48 = np.uint64((1 << 48) - 1)
