@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from voltcast.llm.grammar_store import compress, document_ids, expand, expansions, read_ids, write_ids
+from voltcast.llm.grammar_store import LEAST, compress, document_ids, expand, expansions, read_ids, unfold, write_ids
 from voltcast.llm.packing import pack, packed_documents
 from voltcast.llm.tokens import VOCABULARY, encoder, read_vocabulary
 
@@ -35,6 +36,19 @@ def test_words_encode_as_whole_texts(tokenizer):
     assert encode.direct
     for text in texts:
         assert np.frombuffer(encode.encode(text), np.uint32).tolist() == ids(tokenizer, text), text
+    column = pa.array(texts)
+    for part in (column, column.slice(3, 200), column.slice(0, 0)):
+        stretches = list(encode.encode_all(part))
+        found = np.split(np.concatenate([s[0] for s in stretches]), np.cumsum(np.concatenate([s[1] for s in stretches]))[:-1]) if stretches else []
+        assert [f.tolist() for f in found] == [ids(tokenizer, text) for text in part.to_pylist()]
+
+
+def test_long_texts_are_encoded_in_stretches(tokenizer, monkeypatch):
+    monkeypatch.setattr("voltcast.llm.tokens.TOGETHER", 100)
+    texts = ["a b", "word " * 50, None, "", "c" * 99, "it's"]
+    stretches = list(encoder(read_vocabulary()).encode_all(pa.array(texts)))
+    assert len(stretches) > 2
+    assert np.concatenate([s[0] for s in stretches]).tolist() == [i for text in texts for i in ids(tokenizer, text)]
 
 
 def test_compression_is_lossless_and_pays():
@@ -45,7 +59,14 @@ def test_compression_is_lossless_and_pays():
         grammar = compress(sample.astype(np.uint32))
         assert expand(grammar.symbols, *expansions(grammar.base, grammar.rules)).tolist() == sample.tolist()
     grammar = compress(data.astype(np.uint32))
-    assert len(grammar.symbols) < len(data) / 3
+    assert len(grammar.symbols) < len(data) / 5
+    # No pair is left that occurs often enough, and any part can be decoded by itself.
+    left = [p for p in zip(grammar.symbols.tolist(), grammar.symbols.tolist()[1:]) if p[0] != 1]
+    assert max(Counter(left).values()) < LEAST
+    _, _, lengths = expansions(grammar.base, grammar.rules)
+    at = lengths[grammar.symbols[:500]].sum()
+    part = unfold(grammar.symbols[500:600], grammar.base, grammar.rules)
+    assert part.tolist() == data[at : at + len(part)].tolist()
 
 
 def rows(spark, root, name):
@@ -66,6 +87,17 @@ def test_store_round_trip(spark, root, tokenizer, tmp_path, name):
         at += len(expected)
 
 
+def test_chosen_documents_are_read_without_the_others(spark, root, tmp_path):
+    docs = rows(spark, root, "sf0.001")
+    write_ids(docs, f"{tmp_path}/ids")
+    every = {r.doc_id: r for r in read_ids(spark, f"{tmp_path}/ids").collect()}
+    some = [d for d in every if d % 7 == 3]
+    wanted = spark.createDataFrame([(d,) for d in [*some, some[0], None, -5]], "doc_id long")
+    found = read_ids(spark, f"{tmp_path}/ids", wanted).collect()
+    assert sorted(found) == sorted(every[d] for d in some)
+    assert read_ids(spark, f"{tmp_path}/ids", wanted.limit(0)).count() == 0
+
+
 def test_empty_tables(spark, tmp_path):
     none = rows(spark, "", None).limit(0)
     write_ids(none, f"{tmp_path}/ids")

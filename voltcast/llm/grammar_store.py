@@ -15,15 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltcast.llm.common import read_documents
-from voltcast.llm.tokens import END_ID, encoder, read_vocabulary
+from voltcast.llm.common import read_documents, small_or_shuffled
+from voltcast.llm.tokens import END_ID, encoder, read_vocabulary, repeat_slices
 from voltcast.streaming.upsert import shared_dir
 
 #: Ids after which a block is closed; a longer document fills a block of its own.
 BLOCK_IDS = 1_500_000
-#: Each pass over a block replaces up to PAIRS pairs that occur LEAST times or more, built from the
-#: COMMON most frequent symbols; any pair of rarer symbols is itself rarer than those.
-PASSES, PAIRS, COMMON, LEAST = 6, 512, 1024, 32
+#: A pair of neighbouring symbols gets a symbol of its own while it occurs this often in a block.
+LEAST = 32
+#: Slots in which pairs are counted before they are told apart.
+SLOT_BITS = 22
 
 
 @dataclass
@@ -36,41 +37,41 @@ class Grammar:
 
 
 def compress(ids: np.ndarray, end_id: int = END_ID) -> Grammar:
-    """Replace frequent pairs by new symbols; no symbol reaches past an ``end_id``."""
-    seq = ids.astype(np.int32)
+    """Replace pairs by new symbols until none occurs LEAST times; no symbol reaches past an ``end_id``.
+
+    Each pass replaces many pairs at once: a pair gives way where it overlaps with a more frequent one.
+    """
+    seq = ids.astype(np.int64)
     base = top = int(seq.max(initial=0)) + 1
-    rules = []
-    for _ in range(PASSES):
-        counts = np.bincount(seq, minlength=top)
-        common = np.argsort(counts)[::-1][: COMMON - 1]
-        common = common[(counts[common] >= LEAST)]
-        rank = np.zeros(top, np.int32)
-        rank[common] = np.arange(1, len(common) + 1)
-        dense = rank[seq]
-        right = dense[1:]
-        left = np.where(seq[:-1] == end_id, 0, dense[:-1])
-        pair = np.where((left > 0) & (right > 0), left * COMMON + right, 0)
-        seen = np.bincount(pair, minlength=COMMON * COMMON)
-        seen[0] = 0
-        best = np.argpartition(seen, -PAIRS)[-PAIRS:]
-        best = best[seen[best] >= LEAST]
-        if not len(best):
-            break
-        symbol = np.zeros(COMMON * COMMON, np.int32)
-        symbol[best] = np.arange(top, top + len(best))
-        new = symbol[pair]
-        hit = np.flatnonzero(new)
-        # In a run of overlapping pairs every other one is replaced, from its start.
-        opens = np.concatenate([[True], np.diff(hit) > 1])
-        run = np.maximum.accumulate(np.where(opens, np.arange(len(hit)), 0))
-        hit = hit[(np.arange(len(hit)) - run) % 2 == 0]
-        seq[hit] = new[hit]
-        keep = np.ones(len(seq), bool)
-        keep[hit + 1] = False
-        seq = seq[keep]
-        rules.append(np.stack([common[best // COMMON - 1], common[best % COMMON - 1]], 1))
-        top += len(best)
-    return Grammar(base, np.concatenate(rules).astype(np.int32) if rules else np.zeros((0, 2), np.int32), seq)
+    rules = [np.zeros((0, 2), np.int64)]
+    while True:
+        pair = np.where(seq[:-1] == end_id, -1, seq[:-1] * top + seq[1:])
+        # Most pairs are rare, and those in a slot of few needn't be sorted.
+        slot = ((pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        at = np.flatnonzero((np.bincount(slot, minlength=1 << SLOT_BITS)[slot] >= LEAST) & (pair >= 0))
+        kinds, kind, times = np.unique(pair[at], return_inverse=True, return_counts=True)
+        frequent = times[kind] >= LEAST
+        at, kind = at[frequent], kind[frequent]
+        if not len(at):
+            return Grammar(base, np.concatenate(rules).astype(np.int32), seq.astype(np.int32))
+        count = np.zeros(len(seq) + 1, np.int64)
+        count[at + 1] = times[kind]
+        peak = (count[at + 1] >= count[at]) & (count[at + 1] >= count[at + 2])
+        at, kind = at[peak], kind[peak]
+        # In a run of equally frequent, overlapping pairs every other one is replaced, from its start.
+        opens = np.diff(at, prepend=-2) > 1
+        run = np.maximum.accumulate(np.where(opens, np.arange(len(at)), 0))
+        free = (np.arange(len(at)) - run) % 2 == 0
+        at, kind = at[free], kind[free]
+        # The most frequent pairs keep half of their places at least, so every pass makes a symbol.
+        new = np.flatnonzero(np.bincount(kind, minlength=len(kinds)) >= LEAST // 2)
+        symbol = np.zeros(len(kinds), np.int64)
+        symbol[new] = np.arange(top, top + len(new))
+        made = symbol[kind] > 0
+        seq[at[made]] = symbol[kind[made]]
+        seq = np.delete(seq, at[made] + 1)
+        rules.append(np.stack([kinds[new] // top, kinds[new] % top], 1))
+        top += len(new)
 
 
 def expansions(base: int, rules: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,20 +86,29 @@ def expansions(base: int, rules: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
 
 def expand(symbols: np.ndarray, flat: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    size = lengths[symbols]
-    place = np.cumsum(size) - size
-    return flat[np.repeat(begins[symbols] - place, size) + np.arange(size.sum())]
+    return repeat_slices(flat, begins, lengths, symbols)
+
+
+def unfold(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:
+    """Ids of some symbols, from the rules that these need and no others."""
+    symbols = symbols.astype(np.int64)
+    while len(made := np.flatnonzero(symbols >= base)):
+        left, right = rules[symbols[made] - base].T
+        symbols[made] = left
+        symbols = np.insert(symbols, made + 1, right)
+    return symbols
 
 
 _BLOCK = "doc_ids array<long>, doc_symbols array<long>, base int, rules binary, lengths binary, symbols binary, n_ids long"
 
 
-def _block(doc_ids: list, parts: list[bytes]) -> pa.RecordBatch:
-    ids = np.frombuffer(b"".join(parts), np.uint32)
+def _block(doc_ids: list, parts: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+    ids = np.concatenate(parts)
     grammar = compress(ids)
     _, _, lengths = expansions(grammar.base, grammar.rules)
     position = np.cumsum(lengths[grammar.symbols])
-    starts = np.cumsum([0, *(len(p) // 4 for p in parts)])[:-1]
+    sizes = np.concatenate(counts)
+    starts = np.cumsum(sizes) - sizes
     first = np.searchsorted(position, starts, side="right")
     row = {
         "doc_ids": [doc_ids], "doc_symbols": [first.tolist()], "base": [grammar.base], "rules": [grammar.rules.tobytes()],
@@ -116,19 +126,21 @@ def write_ids(docs: DataFrame, path: str, tokenizers: str | None = None) -> None
     definition = read_vocabulary(tokenizers)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition).encode
-        names, parts, size = [], [], 0
+        encode = encoder(definition).encode_all
+        names, parts, counts, size = [], [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encode(text.as_py())
-                names.append(doc_id)
+            doc_ids, at = batch.column("doc_id").to_pylist(), 0
+            for ids, lengths in encode(batch.column("text")):
+                names += doc_ids[at : at + len(lengths)]
+                at += len(lengths)
                 parts.append(ids)
-                size += len(ids) // 4
+                counts.append(lengths)
+                size += len(ids)
                 if size >= BLOCK_IDS:
-                    yield _block(names, parts)
-                    names, parts, size = [], [], 0
+                    yield _block(names, parts, counts)
+                    names, parts, counts, size = [], [], [], 0
         if names:
-            yield _block(names, parts)
+            yield _block(names, parts, counts)
 
     spark = docs.sparkSession
     order = [F.asc_nulls_first("doc_id"), F.asc_nulls_first("text")]
@@ -141,21 +153,31 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             get = lambda name, kind: np.frombuffer(batch.column(name)[i].as_buffer(), kind)
-            flat, begins, lengths = expansions(batch.column("base")[i].as_py(), get("rules", np.int32).reshape(-1, 2))
-            symbols = get("symbols", np.uint32)
+            base, rules, symbols = batch.column("base")[i].as_py(), get("rules", np.int32).reshape(-1, 2), get("symbols", np.uint32)
             cuts = np.append(batch.column("doc_symbols")[i].values.to_numpy(), len(symbols))
-            ids = [expand(symbols[a:b], flat, begins, lengths).astype("<u4").tobytes() for a, b in zip(cuts, cuts[1:])]
-            sizes = np.array([len(x) // 4 for x in ids])
-            n = len(ids)
+            chosen = batch.column("chosen")[i].values
+            if chosen is None:
+                chosen = np.arange(len(cuts) - 1)
+                flat = expansions(base, rules)
+                ids = [expand(symbols[a:b], *flat) for a, b in zip(cuts, cuts[1:])]
+            else:
+                chosen = np.sort(chosen.to_numpy())
+                ids = [unfold(symbols[cuts[d] : cuts[d + 1]], base, rules) for d in chosen]
+            lengths = np.concatenate([np.ones(base, np.int64), get("lengths", np.uint32)])
+            before = np.concatenate([[0], np.cumsum(lengths[symbols])])[cuts[chosen]]
             yield pa.RecordBatch.from_arrays(
-                [pa.repeat(batch.column("part")[i], n), pa.repeat(batch.column("block")[i], n), batch.column("doc_ids")[i].values,
-                 pa.array(np.cumsum(sizes) - sizes), pa.array(ids, pa.binary())],
-                names=["part", "block", "doc_id", "within", "ids"],
+                [batch.column("doc_ids")[i].values.take(pa.array(chosen)), pa.array(before + batch.column("first")[i].as_py()),
+                 pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())],
+                names=["doc_id", "start", "ids"],
             )
 
 
-def read_ids(spark: SparkSession, path: str) -> DataFrame:
-    """doc_id, ``start`` (ids of all documents before it) and ``ids`` of each document in ``path``."""
+def read_ids(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> DataFrame:
+    """doc_id, ``start`` (ids of all documents before it) and ``ids`` of each document in ``path``.
+
+    With ``wanted``, a table with a column doc_id, only of these documents; the others of their blocks
+    are not decoded. Null and unknown doc_ids find nothing, and repeated ones count once.
+    """
     blocks = spark.read.parquet(path)
     sizes = blocks.select("part", "block", "n_ids")
     # One row per file part, then per block of a part.
@@ -165,8 +187,13 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     within = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("block", "part", F.coalesce(F.sum("n_ids").over(within), F.lit(0)).alias("inside")).join(parts, "part")
     starts = starts.select("block", (F.col("before") + F.col("inside")).alias("first"))
-    docs = blocks.mapInArrow(_documents, "part int, block long, doc_id long, within long, ids binary")
-    return docs.join(starts, "block").select("doc_id", (F.col("first") + F.col("within")).alias("start"), "ids")
+    chosen = F.lit(None).cast("array<int>")
+    if wanted is not None:
+        places = blocks.select("block", F.posexplode("doc_ids").alias("place", "doc_id")).join(wanted.select("doc_id"), "doc_id", "left_semi")
+        blocks, chosen = blocks.join(places.groupBy("block").agg(F.collect_list("place").alias("places")), "block"), F.col("places")
+    # The blocks are joined before they are decoded, while they are small.
+    blocks = blocks.join(small_or_shuffled(starts), "block")
+    return blocks.select("first", "doc_ids", "doc_symbols", "base", "rules", "lengths", "symbols", chosen.alias("chosen")).mapInArrow(_documents, "doc_id long, start long, ids binary")
 
 
 def document_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -1,25 +1,36 @@
-"""Token ids of whole texts, with the words already seen kept in memory.
+"""Token ids of whole texts, with the pieces already seen kept in memory.
 
 The tokenizers library spends microseconds per word. Text is mostly known words, and a tokenizer
-that drops white space gives a word the same ids wherever it stands, so ids are looked up per word.
+that drops white space gives a word the same ids wherever it stands. So words are cut into the pieces
+that the tokenizer itself would make, words and marks, and ids are looked up per piece.
 """
 
 from __future__ import annotations
 
 import os
-import string
+import re
 from array import array
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Appended to every document.
 END_ID = 1
-#: Words kept per process, some 250 bytes each; when full the table starts anew.
-WORDS = 600_000
+#: Pieces kept per process, some 250 bytes each; when full the table starts anew.
+PIECES_KEPT = 600_000
 VOCABULARY = "word_bpe_49k.json"
+#: Bytes of text whose words are looked up together; a longer text is looked up alone.
+TOGETHER = 8_000_000
 
-#: Latin letters that the tokenizer keeps together whatever stands around them.
-LETTERS = string.ascii_letters + "".join(chr(i) for i in range(0xC0, 0x100) if i not in (0xD7, 0xF7))
+#: Latin-1 letters, digits and blanks, and the pieces into which the vocabulary's tokenizer cuts lower-case text of them.
+LETTERS, DIGITS, BLANKS = r"a-zA-Z\xAA\xB5\xBA\xC0-\xD6\xD8-\xF6\xF8-\xFF", r"0-9\xB2\xB3\xB9\xBC-\xBE", r"\x09-\x0D\x20\x85\xA0"
+PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^{LETTERS}{DIGITS}{BLANKS}]+")
+
+#: Other scripts, and names of special tokens: the tokenizer takes words that hold them whole.
+UNUSUAL = re.compile(r"[^\x00-\xFF]|<\|")
 
 _encoders: dict[int, "WordEncoder"] = {}
 
@@ -39,7 +50,7 @@ def encoder(definition: str) -> "WordEncoder":
 
 
 class WordEncoder(dict):
-    """Words to their ids as little-endian unsigned 32-bit integers, worked out when first asked for.
+    """Lower-case pieces of text to their ids as little-endian unsigned 32-bit integers, worked out when first asked for.
 
     For tokenizers that split at white space and drop it.
     """
@@ -49,34 +60,60 @@ class WordEncoder(dict):
         self.end = array("I", [END_ID]).tobytes()
         # Byte-level models spell bytes as printable characters.
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.spelling = {ord(c): level.pre_tokenize_str(c)[0][0] for c in LETTERS if ord(c) > 127}
-        self.marks = {m: self._whole(m) for m in (".", ",")}
-        probes = ("The", "été", "Übergrößen", "ñandú,", "Wort.", "a", "ÀÞÿ", "internationalisation")
-        self.direct = True
-        self.direct = all(self[w] == self._whole(w) for w in probes)
-        self.clear()
+        self.spelling = {i: level.pre_tokenize_str(chr(i))[0][0] for i in range(256)}
+        probes = ("The", "été", "Übergrößen", "ñandú,", "Wort.", "a", "ÀÞÿ", "internationalisation", "it's", "x²:12%")
+        self.direct = all(self._pieces(w) == self._whole(w) for w in probes)
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) > WORDS:
+    def _pieces(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, PIECES.findall(text.lower())))
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) > PIECES_KEPT:
             self.clear()
-        if not word or not self.direct:
-            ids = self._whole(word)
-        elif word[-1] in self.marks and len(word) > 1 and not word[:-1].strip(LETTERS):
-            ids = self[word[:-1]] + self.marks[word[-1]]
-        elif word.strip(LETTERS):
-            ids = self._whole(word)
-        elif (plain := word.lower()) != word:
-            ids = self[plain]
-        else:
-            # A word of letters goes straight to the model, which takes a fifth of the time.
-            spelt = word if word.isascii() else word.translate(self.spelling)
-            ids = array("I", [piece.id for piece in self.tokenizer.model.tokenize(spelt)]).tobytes()
-        self[word] = ids
+        # Pieces go straight to the model, which takes a fifth of the time.
+        self[piece] = ids = array("I", [t.id for t in self.tokenizer.model.tokenize(piece.translate(self.spelling))]).tobytes()
         return ids
 
+    def word(self, word: str) -> bytes:
+        return self._pieces(word) if self.direct and not UNUSUAL.search(word) else self._whole(word)
+
     def encode(self, text: str | None) -> bytes:
         """Ids of a text, END_ID last; null counts as empty."""
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))) + self.end
+        text = text or ""
+        if self.direct and not UNUSUAL.search(text):
+            return self._pieces(text) + self.end
+        return b"".join(map(self.word, text.replace("\n", " ").split(" "))) + self.end
+
+    def encode_all(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What :meth:`encode` gives for each text, for stretches of neighbouring texts: all ids of a
+        stretch end to end, and how many each text has. Each distinct word is looked up once a stretch."""
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(texts):
+            before = sizes[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(sizes, before + TOGETHER, side="right")))
+            yield self._stretch(texts.slice(at, end - at))
+            at = end
+
+    def _stretch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # A line break of its own closes each text, so that it becomes the word that stands for END_ID.
+        spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        words = pc.split_pattern(pc.binary_join_element_wise(spaced, "\n", " "), " ")
+        counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+        coded = pc.dictionary_encode(words.flatten())
+        known = [self.get(word) or (self.end if word == "\n" else self.word(word)) for word in coded.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        codes = coded.indices.to_numpy(zero_copy_only=False)
+        ids = repeat_slices(np.frombuffer(b"".join(known), np.uint32), np.cumsum(lengths) - lengths, lengths, codes)
+        ends = np.cumsum(lengths[codes])[np.cumsum(counts) - 1]
+        return ids, np.diff(ends, prepend=0)
+
+
+def repeat_slices(flat: np.ndarray, begins: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The slices ``flat[begins[c] : begins[c] + lengths[c]]`` of all ``codes`` end to end."""
+    size = lengths[codes]
+    place = np.cumsum(size) - size
+    return flat[np.repeat(begins[codes] - place, size) + np.arange(size.sum())]
