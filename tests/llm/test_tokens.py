@@ -8,7 +8,6 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -36,19 +35,6 @@ def test_words_encode_as_whole_texts(tokenizer):
     assert encode.direct
     for text in texts:
         assert np.frombuffer(encode.encode(text), np.uint32).tolist() == ids(tokenizer, text), text
-    column = pa.array(texts)
-    for part in (column, column.slice(3, 200), column.slice(0, 0)):
-        stretches = list(encode.encode_all(part))
-        found = np.split(np.concatenate([s[0] for s in stretches]), np.cumsum(np.concatenate([s[1] for s in stretches]))[:-1]) if stretches else []
-        assert [f.tolist() for f in found] == [ids(tokenizer, text) for text in part.to_pylist()]
-
-
-def test_long_texts_are_encoded_in_stretches(tokenizer, monkeypatch):
-    monkeypatch.setattr("voltcast.llm.tokens.TOGETHER", 100)
-    texts = ["a b", "word " * 50, None, "", "c" * 99, "it's"]
-    stretches = list(encoder(read_vocabulary()).encode_all(pa.array(texts)))
-    assert len(stretches) > 2
-    assert np.concatenate([s[0] for s in stretches]).tolist() == [i for text in texts for i in ids(tokenizer, text)]
 
 
 def test_compression_is_lossless_and_pays():

@@ -10,11 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Appended to every document.
@@ -22,8 +18,6 @@ END_ID = 1
 #: Pieces kept per process, some 250 bytes each; when full the table starts anew.
 PIECES_KEPT = 600_000
 VOCABULARY = "word_bpe_49k.json"
-#: Bytes of text whose words are looked up together; a longer text is looked up alone.
-TOGETHER = 8_000_000
 
 #: Latin-1 letters, digits and blanks, and the pieces into which the vocabulary's tokenizer cuts lower-case text of them.
 LETTERS, DIGITS, BLANKS = r"a-zA-Z\xAA\xB5\xBA\xC0-\xD6\xD8-\xF6\xF8-\xFF", r"0-9\xB2\xB3\xB9\xBC-\xBE", r"\x09-\x0D\x20\x85\xA0"
@@ -86,34 +80,3 @@ class WordEncoder(dict):
         if self.direct and not UNUSUAL.search(text):
             return self._pieces(text) + self.end
         return b"".join(map(self.word, text.replace("\n", " ").split(" "))) + self.end
-
-    def encode_all(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """What :meth:`encode` gives for each text, for stretches of neighbouring texts: all ids of a
-        stretch end to end, and how many each text has. Each distinct word is looked up once a stretch."""
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        at = 0
-        while at < len(texts):
-            before = sizes[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(sizes, before + TOGETHER, side="right")))
-            yield self._stretch(texts.slice(at, end - at))
-            at = end
-
-    def _stretch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # A line break of its own closes each text, so that it becomes the word that stands for END_ID.
-        spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
-        words = pc.split_pattern(pc.binary_join_element_wise(spaced, "\n", " "), " ")
-        counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-        coded = pc.dictionary_encode(words.flatten())
-        known = [self.get(word) or (self.end if word == "\n" else self.word(word)) for word in coded.dictionary.to_numpy(zero_copy_only=False).tolist()]
-        lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        codes = coded.indices.to_numpy(zero_copy_only=False)
-        ids = repeat_slices(np.frombuffer(b"".join(known), np.uint32), np.cumsum(lengths) - lengths, lengths, codes)
-        ends = np.cumsum(lengths[codes])[np.cumsum(counts) - 1]
-        return ids, np.diff(ends, prepend=0)
-
-
-def repeat_slices(flat: np.ndarray, begins: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The slices ``flat[begins[c] : begins[c] + lengths[c]]`` of all ``codes`` end to end."""
-    size = lengths[codes]
-    place = np.cumsum(size) - size
-    return flat[np.repeat(begins[codes] - place, size) + np.arange(size.sum())]
