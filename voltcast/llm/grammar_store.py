@@ -24,7 +24,7 @@ BLOCK_IDS = 1_500_000
 #: A pair of neighbouring symbols gets a symbol of its own while it occurs this often in a block.
 LEAST = 32
 #: Slots in which pairs are counted before they are told apart.
-SLOT_BITS = 22
+SLOT_BITS = 20
 
 
 @dataclass
@@ -44,16 +44,22 @@ def compress(ids: np.ndarray, end_id: int = END_ID) -> Grammar:
     seq = ids.astype(np.int64)
     base = top = int(seq.max(initial=0)) + 1
     rules = [np.zeros((0, 2), np.int64)]
+    # Pairs only get rarer, so after a pass only frequent ones and those with a new symbol are counted.
+    live = np.ones(len(seq), bool)
     while True:
-        pair = np.where(seq[:-1] == end_id, -1, seq[:-1] * top + seq[1:])
+        at = np.flatnonzero(live[:-1] & (seq[:-1] != end_id))
+        pair = seq[at] * top + seq[at + 1]
         # Most pairs are rare, and those in a slot of few needn't be sorted.
         slot = ((pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        at = np.flatnonzero((np.bincount(slot, minlength=1 << SLOT_BITS)[slot] >= LEAST) & (pair >= 0))
-        kinds, kind, times = np.unique(pair[at], return_inverse=True, return_counts=True)
+        some = np.bincount(slot, minlength=1 << SLOT_BITS)[slot] >= LEAST
+        at, pair = at[some], pair[some]
+        kinds, kind, times = np.unique(pair, return_inverse=True, return_counts=True)
         frequent = times[kind] >= LEAST
         at, kind = at[frequent], kind[frequent]
         if not len(at):
             return Grammar(base, np.concatenate(rules).astype(np.int32), seq.astype(np.int32))
+        live[:] = False
+        live[at] = True
         count = np.zeros(len(seq) + 1, np.int64)
         count[at + 1] = times[kind]
         peak = (count[at + 1] >= count[at]) & (count[at + 1] >= count[at + 2])
@@ -69,7 +75,12 @@ def compress(ids: np.ndarray, end_id: int = END_ID) -> Grammar:
         symbol[new] = np.arange(top, top + len(new))
         made = symbol[kind] > 0
         seq[at[made]] = symbol[kind[made]]
-        seq = np.delete(seq, at[made] + 1)
+        stay = np.ones(len(seq), bool)
+        stay[at[made] + 1] = False
+        seq, live = seq[stay], live[stay]
+        fresh = seq >= top
+        live |= fresh
+        live[:-1] |= fresh[1:]
         rules.append(np.stack([kinds[new] // top, kinds[new] % top], 1))
         top += len(new)
 
