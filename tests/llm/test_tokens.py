@@ -159,3 +159,14 @@ def test_packing_to_given_weights(spark):
     early = [p for p in pieces if p.sequence_id < 20]
     share = sum(p.length for p in early if p.source == "a") / sum(p.length for p in early)
     assert abs(share - 0.75) < 0.02
+
+
+def test_documents_that_begin_and_end_alike_stay_apart(spark, scratch):
+    docs = spark.createDataFrame([(i, f"the house {i % 7} by the sea.") for i in range(2000)], "doc_id long, text string").coalesce(1)
+    write_ids(docs, f"{scratch}/ids")
+    encode = encoder(read_vocabulary()).encode
+    start = 0
+    for row in read_ids(spark, f"{scratch}/ids").orderBy("doc_id").collect():
+        ids = encode(f"the house {row.doc_id % 7} by the sea.")
+        assert (row.start, bytes(row.ids)) == (start, ids)
+        start += len(ids) // 4

@@ -44,10 +44,12 @@ def compress(ids: np.ndarray, end_id: int = END_ID) -> Grammar:
     seq = ids.astype(np.int64)
     base = top = int(seq.max(initial=0)) + 1
     rules = [np.zeros((0, 2), np.int64)]
+    # Whether a symbol ends with ``end_id``; then nothing may follow in a symbol with it.
+    closed = np.arange(base) == end_id
     # Pairs only get rarer, so after a pass only frequent ones and those with a new symbol are counted.
     live = np.ones(len(seq), bool)
     while True:
-        at = np.flatnonzero(live[:-1] & (seq[:-1] != end_id))
+        at = np.flatnonzero(live[:-1] & ~closed[seq[:-1]])
         pair = seq[at] * top + seq[at + 1]
         # Most pairs are rare, and those in a slot of few needn't be sorted.
         slot = ((pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
@@ -82,6 +84,7 @@ def compress(ids: np.ndarray, end_id: int = END_ID) -> Grammar:
         live |= fresh
         live[:-1] |= fresh[1:]
         rules.append(np.stack([kinds[new] // top, kinds[new] % top], 1))
+        closed = np.append(closed, closed[kinds[new] % top])
         top += len(new)
 
 
