@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from voltcast.functions.aggregates import safe_ratio, strict_avg
 from voltcast.functions.histogram import equal_width_histogram
-from voltcast.operators.ingest import latest_readings
 from voltcast.operators.profiles import daily_totals_mean
 from voltcast.sources.schemas import DAYOFF_COLUMNS
 
@@ -55,11 +54,10 @@ def ratio_histogram(ratios: DataFrame, bins: int = 100) -> DataFrame:
 def segment_daily_mean(train: DataFrame, meta: DataFrame, surface: str = "xx-large") -> DataFrame:
     """Average daily consumption of every training series of one size class, with its meta.
 
-    ``train`` are tagged, uncleaned readings: those of other size classes are dropped before any of
-    them is cleaned or summed.
+    ``train`` are cleaned readings; those of other size classes are dropped before any is summed.
     """
     sites = meta.filter(F.col("surface") == surface)
-    own = latest_readings(train.join(sites.select("series_id"), "series_id", "left_semi"))
+    own = train.join(sites.select("series_id"), "series_id", "left_semi")
     means = daily_totals_mean(own.withColumn("day", F.dayofmonth("timestamp")), "avg_wk_consum")
     return means.join(sites.select("series_id", "surface", "base_temperature", *DAYOFF_COLUMNS), "series_id")
 
