@@ -5,12 +5,15 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import re
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from tokenizers import pre_tokenizers
 
-from voltcast.llm.byte_tokens import PATTERN, byte_spelling, coder, decode, document_round_trips, encode, read_ranks
+from voltcast.llm.byte_tokens import PATTERN, UNSETTLED, byte_spelling, coder, decode, document_round_trips, encode, read_ranks
 
 ODD = [None, "", " ", "\n\n  \t x", "It's the CAT'S 's 'll <|endoftext|>", "日本語 é É ß ﬁ 👩‍👩‍👧 ①²", "\x00\x1c\x85\xa0 　a", "a" * 3000, "=-=-" * 500, " " * 999 + "b"]
 
@@ -41,6 +44,24 @@ def test_ids_equal_those_of_tiktoken(reference):
         assert code.decode(ids) == text.encode()
 
 
+def test_settled_text_needs_no_slow_matcher():
+    slow, fast = regex.compile(PATTERN), coder(read_ranks()).pattern
+    assert isinstance(fast, re.Pattern)
+    settled = [c for c in map(chr, range(0x10000)) if not UNSETTLED.match(c)]
+    rng = random.Random(2)
+    for text in ["".join(f" {c}a{c}{c}1{c}  {c}" for c in settled), *("".join(rng.choices(settled[:0x180] + [" ", "'", "s", "\x1c"] * 40, k=60)) for _ in range(3000))]:
+        assert fast.findall(text) == slow.findall(text)
+
+
+def test_lists_of_ids_are_decoded_at_once():
+    code = coder(read_ranks())
+    lists = pa.array([[64], None, code.encode("é 日本 cats").tolist(), [], [65, 66]], pa.list_(pa.int32()))
+    want = [b"a", b"", "é 日本 cats".encode(), b"", b"bc"]
+    assert code.decode_lists(lists).to_pylist() == want
+    assert code.decode_lists(lists.slice(1, 3)).to_pylist() == want[1:4]
+    assert code.decode_lists(lists.slice(0, 0)).to_pylist() == []
+
+
 def test_long_texts_are_cut_between_pieces(reference, monkeypatch):
     monkeypatch.setattr("voltcast.llm.byte_tokens.SLICE", 5)
     rng = random.Random(1)

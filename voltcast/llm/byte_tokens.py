@@ -19,6 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,28 @@ def byte_spelling() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+def settled_pattern() -> re.Pattern:
+    """PATTERN for text of settled characters, in terms of Python's own matcher, which takes half the time.
+
+    That matcher knows no kinds of characters, so their ranges are written out.
+    """
+    settled = "".join(c for c in map(chr, range(0x10000)) if not UNSETTLED.match(c))
+
+    def ranges(kind: str) -> str:
+        runs: list[list[int]] = []
+        for code in map(ord, regex.findall(kind, settled)):
+            if runs and runs[-1][1] == code - 1:
+                runs[-1][1] = code
+            else:
+                runs.append([code, code])
+        return "".join(f"\\u{a:04x}-\\u{b:04x}" for a, b in runs)
+
+    letter, number, space = map(ranges, (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
 def slices(text: str) -> Iterator[str]:
     """``text`` in parts of some SLICE characters, cut where a word is followed by a space, as pieces are."""
     start = 0
@@ -92,12 +115,13 @@ class ByteCoder(dict):
         ]
         self.model = models.BPE({spell(t): r for t, r in known.items()}, merges, ignore_merges=True)
         self.unspelt = {c: b for b, c in enumerate(self.spelling)}
-        self.pattern = regex.compile(PATTERN)
+        self.pattern = settled_pattern()
         self.splitter = pre_tokenizers.Split(Regex(PATTERN), "isolated")
         self.tokens = [b""] * (max(known.values(), default=-1) + 1)
         for rank in known.values():
             self.tokens[rank] = bytes(map(self.unspelt.__getitem__, self.model.id_to_token(rank)))
         self.lengths = np.array([len(t) for t in self.tokens], np.int64)
+        self.table = pa.array(self.tokens, pa.binary())
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) > PIECES:
@@ -116,7 +140,8 @@ class ByteCoder(dict):
 
     def starts(self, text: str, ids: np.ndarray) -> np.ndarray:
         """The character at which each token starts, or that it continues."""
-        at = np.cumsum(self.lengths[ids]) - self.lengths[ids]
+        sizes = self.lengths[ids]
+        at = np.cumsum(sizes) - sizes
         if text.isascii():
             return at
         data = np.frombuffer(text.encode(), np.uint8)
@@ -125,6 +150,14 @@ class ByteCoder(dict):
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids; null counts as empty."""
+        ids = lists.flatten()
+        ends = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_numpy()])
+        # Tokens taken from the table lie end to end, so a text is a stretch of their bytes.
+        ends = np.concatenate([[0], np.cumsum(self.lengths[ids.to_numpy()])])[ends].astype(np.int32)
+        return pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), self.table.take(ids).buffers()[2]])
+
 
 def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
@@ -163,8 +196,11 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = coder(ranks)
         for batch in batches:
-            data = [code.decode(() if ids.values is None else ids.values.to_numpy(zero_copy_only=False)) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(data, pa.binary())], names=["doc_id", "ids", "data"])
+            sizes = pc.list_value_length(batch.column("ids")).fill_null(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BATCH_IDS)) + 1), len(sizes)]
+            for first, end in zip(cuts, cuts[1:]):
+                part = batch.slice(first, end - first)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), code.decode_lists(part.column("ids"))], names=["doc_id", "ids", "data"])
 
     rows = tokens.select("doc_id", "ids")
     return rows.mapInArrow(decoded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, data binary")
