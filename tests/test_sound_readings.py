@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -69,3 +70,20 @@ def test_gaps_are_filled_up_to_the_longest_one(spark):
     assert [h for h, r in enumerate(rows) if r.consumption_filled] == [*range(1, 7), 8]
     assert [h for h, r in enumerate(rows) if r.temperature is not None] == [7, 17, 18] and not any(r.temperature_filled for r in rows)
     assert [r.temperature for r in sorted(complete_hours(rollup, 9).collect(), key=lambda r: r.hour)][7:] == [5.0] * 11 + [7.0]
+
+
+def test_hours_of_a_series_are_sorted_once(spark):
+    rollup = spark.range(50).selectExpr(
+        "'train' source", "id % 3 series_id", "timestamp_ntz'2024-01-01' + make_dt_interval(0, int(id)) hour", "double(id) consumption", "double(id) temperature"
+    )
+    plan = complete_hours(rollup)._jdf.queryExecution().sparkPlan().toString()
+    prepared = complete_hours(rollup)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window ") == 1 and prepared.count("Sort [") == 1
+
+
+def test_judging_leaves_no_series_in_one_task(spark):
+    readings = spark.range(1000).selectExpr("if(id < 500, 'train', 'history') source", "id % 3 series_id", "timestamp_ntz'2024-01-01' + make_dt_interval(0, int(id)) timestamp", "double(id) consumption")
+    hourly = plausible_readings(readings).groupBy("source", "series_id", "timestamp").count()
+    plan = hourly._jdf.queryExecution().executedPlan().toString()
+    # The rows are dealt by the full key after the join.
+    assert re.search(r"Exchange hashpartitioning\(source#\d+, series_id#\d+L, timestamp#\d+, \d+\)", plan)
